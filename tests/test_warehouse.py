@@ -1,0 +1,16 @@
+import pytest
+
+from crawlhouse.plans import analytics, warehouse
+from crawlhouse.plans.sql import reference_sql
+from tests.helpers import assert_same, duck
+
+JOBS = {
+    "engagement_by_author": analytics.engagement_by_author_job,
+}
+
+
+@pytest.mark.parametrize("name", sorted(JOBS))
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_matches_reference(spark, data_root, name, scale):
+    root = f"{data_root}/{scale}"
+    assert_same(JOBS[name](spark, root), duck(root), reference_sql(name))
