@@ -2,8 +2,9 @@
 Spark jobs over the same tables registered as views under their names.
 
 Files named ``<job>.sql`` may use ``{snapshots}``, which expands to the shared
-definition of de-duplicated crawl snapshots (``snapshots.sql``); the query then
-reads the CTE ``snap``."""
+definition of de-duplicated crawl snapshots (``_snapshots.sql``; the query then
+reads the CTE ``snap``), and ``{feed}``, the parsed feed payloads (``_feed.sql``,
+CTE ``feed``)."""
 from __future__ import annotations
 
 from importlib import resources
@@ -18,6 +19,7 @@ def available() -> list[str]:
 
 def reference_sql(name: str) -> str:
     body = (_HERE / f"{name}.sql").read_text()
-    if "{snapshots}" in body:
-        body = body.replace("{snapshots}", (_HERE / "_snapshots.sql").read_text().strip())
+    for part in ("snapshots", "feed"):
+        if "{" + part + "}" in body:
+            body = body.replace("{" + part + "}", (_HERE / f"_{part}.sql").read_text().strip())
     return body

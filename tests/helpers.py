@@ -4,6 +4,8 @@ import decimal
 import math
 import os
 
+import json
+
 import duckdb
 
 TABLES = ("crawl_staging", "run_files", "feed_staging", "run_log", "scraper_runs",
@@ -28,6 +30,11 @@ def _norm(v):
         return tuple(_norm(x) for x in v)
     if isinstance(v, datetime.datetime):
         return v.replace(tzinfo=None)
+    if isinstance(v, str) and v[:1] in ("{", "["):
+        try:
+            return json.dumps(json.loads(v), sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+        except ValueError:
+            return v
     return v
 
 
