@@ -35,20 +35,23 @@ def orphans(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str
     return missing.select(F.lit(name).alias("child"), F.col("_k").cast("string").alias("key_value"), "row_count")
 
 
-def assign_ids(new: DataFrame, order: Sequence[Column | str], base: Column | int, group: Sequence[str],
-               within: str, id_col: str = "id") -> DataFrame:
-    """Give rows repeatable, unique, increasing ids above ``base``.
-
-    Rows come in groups (e.g. one run file) that are small; ``order`` orders the
-    groups and ``within`` (a 0-based position) orders rows inside a group. The
-    group table (one row per group, with its row count) is numbered with a running
-    sum, then joined back, so ids depend only on the data, never on partitioning.
-    The only single-partition step runs over the group table, whose size is the
-    number of groups (files), not rows. ``base`` is a Column from a one-row frame
-    or an int."""
-    sizes = new.groupBy(*group).agg((F.max(within) + 1).alias("_n"))
+def group_offsets(groups: DataFrame, order: Sequence[Column | str], size: str, base: DataFrame) -> DataFrame:
+    """Running offsets for groups of rows (e.g. one run file each).
+
+    ``groups`` has one row per group with its row count ``size``; ``base`` is a
+    one-row frame with column ``_base`` (the current maximum id). Adds ``_offset``:
+    ``_base`` plus the sizes of all groups before this one in ``order``. The only
+    single-partition step is this running sum over the group table, whose size is
+    the number of groups (files), not rows."""
     w = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0)))
-    base_col = base if isinstance(base, Column) else F.lit(base)
-    joined = new.join(offsets.select(*group, "_offset"), list(group))
-    return joined.withColumn(id_col, (base_col + F.col("_offset") + F.col(within) + 1).cast("bigint")).drop("_offset")
+    running = groups.withColumn("_before", F.coalesce(F.sum(size).over(w), F.lit(0)))
+    return running.join(F.broadcast(base), how="cross").withColumn(
+        "_offset", (F.col("_base") + F.col("_before")).cast("bigint")).drop("_base", "_before")
+
+
+def assign_ids(rows: DataFrame, offsets: DataFrame, group: Sequence[str], within: str, id_col: str = "id") -> DataFrame:
+    """Give rows repeatable, unique ids: the group's offset plus the 0-based
+    position ``within`` the group plus one. Ids depend only on the data, never on
+    partitioning, and increase with (group order, position)."""
+    joined = rows.join(offsets.select(*group, "_offset"), list(group))
+    return joined.withColumn(id_col, (F.col("_offset") + F.col(within) + 1).cast("bigint")).drop("_offset")
