@@ -134,8 +134,14 @@ def star_problems(star: dict[str, DataFrame]) -> DataFrame:
         K.orphans(fact, dd, "dateKey", "dateKey", "fact_videos.dateKey"),
         K.orphans(dv, da, "authorID", "authorID", "dim_videos.authorID"),
     ]
-    out = checks[0]
-    for c in checks[1:]:
+    shaped = []
+    for c in checks:
+        if "table_name" in c.columns:
+            shaped.append(c.select(F.col("table_name").alias("check"), "key_value", "problem", "row_count"))
+        else:
+            shaped.append(c.select(F.col("child").alias("check"), "key_value", F.lit("orphan").alias("problem"), "row_count"))
+    out = shaped[0]
+    for c in shaped[1:]:
         out = out.unionByName(c)
     return out
 
