@@ -20,6 +20,7 @@ from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T_
 
 from crawlhouse.functions import json as J
 from crawlhouse.functions import text as T
@@ -30,80 +31,129 @@ ROW_COLUMNS = ("stage_id", "device_id", "fetched_at", "run_id", "file_path", "pr
 FINGERPRINT = ("_fp1", "_fp2", "_fp_len")
 
 
-def _mention_ids(v: Column) -> Column:
-    ids = J.field_of_elements(v, "$.detailedMentions", "id")
-    return F.transform(ids, lambda x: F.when(x.rlike("^[0-9]+$"), x.try_cast("bigint")))
-
-
-def _post_time(v: Column) -> Column:
-    return times.post_time(J.node(v, "$.createTime"), J.json_string(v, "$.createTimeISO"))[0]
-
-
-# Typed fields of a crawl item, by name. Each maps the parsed payload to a column.
-FIELDS: dict[str, Callable[[Column], Column]] = {
-    "videoID": lambda v: J.json_id(v, "$.id"),
-    "authorID": lambda v: J.json_id(v, "$.authorMeta.id"),
-    "authorName": lambda v: J.json_string(v, "$.authorMeta.name"),
-    "avatar": lambda v: J.json_string(v, "$.authorMeta.avatar"),
-    "fans": lambda v: J.json_integer(v, "$.authorMeta.fans"),
-    "text": lambda v: J.json_string(v, "$.text"),
-    "duration": lambda v: J.json_integer(v, "$.videoMeta.duration").try_cast("int"),
-    "createTime": _post_time,
-    "webVideoUrl": lambda v: J.json_string(v, "$.webVideoUrl"),
-    "playCount": lambda v: J.json_integer(v, "$.playCount"),
-    "diggCount": lambda v: J.json_integer(v, "$.diggCount"),
-    "shareCount": lambda v: J.json_integer(v, "$.shareCount"),
-    "commentCount": lambda v: J.json_integer(v, "$.commentCount"),
-    "collectCount": lambda v: J.json_integer(v, "$.collectCount"),
-    "hashtagNames": lambda v: J.field_of_elements(v, "$.hashtags", "name"),
-    "musicId": lambda v: J.json_string(v, "$.musicMeta.musicId"),
-    "countryCode": lambda v: J.json_string(v, "$.locationMeta.countryCode"),
-    "stickerIds": lambda v: J.field_of_elements(v, "$.effectStickers", "ID"),
-    "subtitleLanguages": lambda v: J.field_of_elements(v, "$.videoMeta.subtitleLinks", "language"),
-    "mentionIds": _mention_ids,
+# Typed fields of a crawl item. Each names the JSON paths it reads (with the Spark
+# type the JSON reader converts them to) and builds its column from the parsed
+# struct ``_j``. The reader gives NULL for a missing key, a JSON null, or a value of
+# another JSON type (a string "123" or 12.5 read as BIGINT is NULL, so counters are
+# integer JSON numbers only); a STRING field reads a number as its exact digits.
+# Arrays of objects are read as JSON texts per element, so one odd element does not
+# hide the others.
+def _digits(c: Column) -> Column:
+    return F.when(c.rlike("^[0-9]+$"), c.try_cast("bigint"))
+
+
+def _names(c: Column, field: str) -> Column:
+    return F.transform(c, lambda e: F.get_json_object(e, f"$.{field}"))
+
+
+def _post_time(j: Column) -> Column:
+    epoch = times.epoch_seconds_to_ntz(j["createTime"])
+    return F.coalesce(epoch, times.iso_prefix_time(j["createTimeISO"]))
+
+
+FIELDS: dict[str, tuple[dict[str, str], Callable[[Column], Column]]] = {
+    "videoID": ({"id": "string"}, lambda j: _digits(j["id"])),
+    "authorID": ({"authorMeta.id": "string"}, lambda j: _digits(j["authorMeta"]["id"])),
+    "authorName": ({"authorMeta.name": "string"}, lambda j: j["authorMeta"]["name"]),
+    "avatar": ({"authorMeta.avatar": "string"}, lambda j: j["authorMeta"]["avatar"]),
+    "fans": ({"authorMeta.fans": "bigint"}, lambda j: j["authorMeta"]["fans"]),
+    "text": ({"text": "string"}, lambda j: j["text"]),
+    "duration": ({"videoMeta.duration": "bigint"}, lambda j: j["videoMeta"]["duration"].try_cast("int")),
+    "createTime": ({"createTime": "double", "createTimeISO": "string"}, _post_time),
+    "webVideoUrl": ({"webVideoUrl": "string"}, lambda j: j["webVideoUrl"]),
+    "playCount": ({"playCount": "bigint"}, lambda j: j["playCount"]),
+    "diggCount": ({"diggCount": "bigint"}, lambda j: j["diggCount"]),
+    "shareCount": ({"shareCount": "bigint"}, lambda j: j["shareCount"]),
+    "commentCount": ({"commentCount": "bigint"}, lambda j: j["commentCount"]),
+    "collectCount": ({"collectCount": "bigint"}, lambda j: j["collectCount"]),
+    "hashtagNames": ({"hashtags": "array<string>"}, lambda j: _names(j["hashtags"], "name")),
+    "musicId": ({"musicMeta.musicId": "string"}, lambda j: j["musicMeta"]["musicId"]),
+    "countryCode": ({"locationMeta.countryCode": "string"}, lambda j: j["locationMeta"]["countryCode"]),
+    "stickerIds": ({"effectStickers": "array<string>"}, lambda j: _names(j["effectStickers"], "ID")),
+    "subtitleLanguages": ({"videoMeta.subtitleLinks": "array<string>"},
+                          lambda j: _names(j["videoMeta"]["subtitleLinks"], "language")),
+    "mentionIds": ({"detailedMentions": "array<string>"},
+                   lambda j: F.transform(_names(j["detailedMentions"], "id"), _digits)),
 }
 
 
+def reader_schema(fields: Iterable[str]) -> str:
+    """The narrowest JSON reader schema (DDL) covering the requested fields."""
+    tree: dict = {}
+    for name in fields:
+        for path, type_ in FIELDS[name][0].items():
+            node = tree
+            parts = path.split(".")
+            for part in parts[:-1]:
+                node = node.setdefault(part, {})
+            node[parts[-1]] = type_
+
+    def ddl(node: dict) -> str:
+        return ", ".join(f"`{k}`: {ddl_type(v)}" for k, v in node.items())
+
+    def ddl_type(v) -> str:
+        return f"struct<{ddl(v)}>" if isinstance(v, dict) else v
+
+    return ddl(tree) if tree else "`id`: string"
+
+
 def parse_items(staging: DataFrame, fields: Iterable[str], keep: Iterable[str] = ROW_COLUMNS) -> DataFrame:
-    """One row per staged row: the kept staging columns, the payload fingerprint and
-    the requested typed fields. ``is_object`` tells whether the payload is a JSON
-    object."""
+    """One row per staged row: the kept staging columns, the payload fingerprint,
+    ``is_object`` and the requested typed fields. The payload is read once, with a
+    schema holding only what the fields need."""
     fields = list(dict.fromkeys(fields))
     keep = [c for c in keep if c in staging.columns]
+    schema = "struct<" + reader_schema(fields or ["videoID"]) + ">"
     parsed = staging.select(
         *keep,
         F.xxhash64("raw_json").alias("_fp1"),
         F.xxhash64(F.lit("crawlhouse"), "raw_json").alias("_fp2"),
         F.length("raw_json").alias("_fp_len"),
         J.is_object_text("raw_json").alias("_obj_text"),
-        J.parse("raw_json").alias("_v"),
+        F.from_json("raw_json", schema, {"mode": "PERMISSIVE"}).alias("_j"),
     )
-    v = F.col("_v")
+    j = F.col("_j")
     return parsed.select(
         *keep, *FINGERPRINT,
-        (F.col("_obj_text") & v.isNotNull()).alias("is_object"),
-        *[FIELDS[name](v).alias(name) for name in fields],
+        (F.col("_obj_text") & j.isNotNull()).alias("is_object"),
+        *[FIELDS[name][1](j).alias(name) for name in fields],
     )
 
 
+_FIXED_WIDTH = (T_.LongType, T_.IntegerType, T_.DoubleType, T_.TimestampNTZType, T_.TimestampType,
+                T_.BooleanType, T_.DateType)
+
+
 def dedupe(items: DataFrame) -> DataFrame:
     """Keep one row per (file_path, payload): the copy with the smallest stage_id.
-    NULL paths count as equal to each other."""
-    keys = ["file_path", *FINGERPRINT]
-    cols = [c for c in items.columns if c not in keys and c != "stage_id"]
+    NULL paths count as equal to each other.
+
+    Copies of an item share the payload, hence every payload field, and the run
+    columns that come from the file name (device_id, fetched_at). Fixed-width
+    fields are carried as ``max`` aggregates and the rest as grouping keys, so the
+    plan is a hash aggregation with partial aggregation before the shuffle; and
+    because ids and counters are aggregate outputs, later filters on them stay
+    above the aggregation instead of being pushed under the payload read."""
+    fixed = {f.name for f in items.schema.fields
+             if isinstance(f.dataType, _FIXED_WIDTH) and f.name not in FINGERPRINT}
+    skip = {"stage_id", "processed", "run_id"}
+    keys = [c for c in items.columns if c not in skip and c not in fixed]
+    carried = [c for c in items.columns if c not in skip and c in fixed]
+    others = [c for c in ("processed", "run_id") if c in items.columns]
     return items.groupBy(*keys).agg(
-        F.min("stage_id").alias("stage_id"),
-        *[F.min_by(c, "stage_id").alias(c) for c in cols],
+        F.min("stage_id").alias("stage_id"), *[F.max(c).alias(c) for c in carried],
+        *[F.min_by(c, "stage_id").alias(c) for c in others]
     ).drop(*FINGERPRINT)
 
 
 def snapshots(staging: DataFrame, fields: Iterable[str] = ("videoID",),
               keep: Iterable[str] = ("stage_id", "device_id", "fetched_at", "file_path")) -> DataFrame:
     """De-duplicated crawl snapshots with the requested typed fields (videoID is
-    always included)."""
+    always included). The non-null-id filter runs after the de-duplication so the
+    optimizer cannot push it under the payload read and read it twice."""
     fields = ["videoID", *[f for f in fields if f != "videoID"]]
-    items = parse_items(staging, fields, keep).where(F.col("videoID").isNotNull()).drop("is_object")
-    return dedupe(items)
+    items = parse_items(staging, fields, keep).drop("is_object")
+    return dedupe(items).where(F.col("videoID").isNotNull())
 
 
 def latest_order() -> Column:

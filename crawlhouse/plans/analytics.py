@@ -32,13 +32,38 @@ def author_names(snap: DataFrame) -> DataFrame:
     return latest(snap.where(F.col("authorID").isNotNull()), ["authorID"], ["authorName"])
 
 
+def per_author_current(snap: DataFrame, video_cols: list[str], aggs) -> DataFrame:
+    """Per author: ``aggs`` over its videos' latest snapshots, plus authorName from
+    the author's own latest snapshot, in one pass over the snapshots.
+
+    One aggregation with grouping sets ((videoID), (authorID)) yields both each
+    video's latest values and each author's latest name; a second aggregation by
+    authorID combines them. Both are hash-partitioned reductions with partial
+    aggregation, so the snapshots are read once and hot keys stay cheap."""
+    o = F.struct("fetched_at", "stage_id")
+    cols = ["authorID", "authorName", *video_cols]
+    g = snap.groupingSets([["videoID"], ["authorID"]], "videoID", "authorID").agg(
+        F.grouping_id().alias("_g"), F.max(o).alias("_o"),
+        *[F.max_by(c, o).alias(f"_l_{c}") for c in cols])
+    # _g == 1: a video's latest snapshot (authorID rolled up); _g == 2: an author's latest snapshot.
+    is_video = F.col("_g") == 1
+    rows = g.select(
+        F.when(is_video, F.col("_l_authorID")).otherwise(F.col("authorID")).alias("authorID"),
+        is_video.alias("_video"),
+        F.when(~is_video, F.col("_o")).alias("_name_order"),
+        F.when(~is_video, F.col("_l_authorName")).alias("_name"),
+        *[F.when(is_video, F.col(f"_l_{c}")).alias(c) for c in video_cols])
+    rows = rows.where(F.col("authorID").isNotNull())
+    out = rows.groupBy("authorID").agg(
+        F.max_by("_name", "_name_order").alias("authorName"),
+        F.count(F.when(F.col("_video"), 1)).alias("video_count"), *aggs)
+    return out.where(F.col("video_count") > 0)
+
+
 def engagement_by_author(snap: DataFrame) -> DataFrame:
     """Per author: videos and current totals from each video's latest snapshot."""
-    per_video = latest(snap, ["videoID"], ["authorID", *COUNTERS])
-    per_author = per_video.where(F.col("authorID").isNotNull()).groupBy("authorID").agg(
-        F.count(F.lit(1)).alias("video_count"), *_totals())
-    return per_author.join(author_names(snap), "authorID").select(
-        "authorID", "authorName", "video_count", *[n for n, _ in TOTALS])
+    out = per_author_current(snap, list(COUNTERS), _totals())
+    return out.select("authorID", "authorName", "video_count", *[n for n, _ in TOTALS])
 
 
 def engagement_by_date(snap: DataFrame) -> DataFrame:
@@ -51,12 +76,10 @@ def engagement_by_date(snap: DataFrame) -> DataFrame:
 
 def videos_by_author(snap: DataFrame) -> DataFrame:
     """Per author: videos, total duration and first/last post time."""
-    per_video = latest(snap, ["videoID"], ["authorID", "duration", "createTime"])
-    per_author = per_video.where(F.col("authorID").isNotNull()).groupBy("authorID").agg(
-        F.count(F.lit(1)).alias("video_count"), F.sum("duration").alias("total_duration"),
-        F.min("createTime").alias("first_post"), F.max("createTime").alias("last_post"))
-    return per_author.join(author_names(snap), "authorID").select(
-        "authorID", "authorName", "video_count", "total_duration", "first_post", "last_post")
+    out = per_author_current(snap, ["duration", "createTime"], [
+        F.sum("duration").alias("total_duration"), F.min("createTime").alias("first_post"),
+        F.max("createTime").alias("last_post")])
+    return out.select("authorID", "authorName", "video_count", "total_duration", "first_post", "last_post")
 
 
 def author_engagement_rate(snap: DataFrame) -> DataFrame:
