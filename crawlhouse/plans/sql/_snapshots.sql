@@ -38,7 +38,15 @@ typed AS (
     CASE WHEN json_type(j, '$.hashtags') = 'ARRAY'
          THEN list_transform(CAST(json_extract(j, '$.hashtags') AS JSON[]), lambda x: json_extract_string(x, '$.name')) END AS hashtagNames,
     json_extract_string(j, '$.musicMeta.musicId') AS musicId,
-    json_extract_string(j, '$.locationMeta.countryCode') AS countryCode
+    json_extract_string(j, '$.locationMeta.countryCode') AS countryCode,
+    CASE WHEN json_type(j, '$.effectStickers') = 'ARRAY'
+         THEN list_transform(CAST(json_extract(j, '$.effectStickers') AS JSON[]), lambda x: json_extract_string(x, '$.ID')) END AS stickerIds,
+    CASE WHEN json_type(j, '$.videoMeta.subtitleLinks') = 'ARRAY'
+         THEN list_transform(CAST(json_extract(j, '$.videoMeta.subtitleLinks') AS JSON[]), lambda x: json_extract_string(x, '$.language')) END AS subtitleLanguages,
+    CASE WHEN json_type(j, '$.detailedMentions') = 'ARRAY'
+         THEN list_transform(CAST(json_extract(j, '$.detailedMentions') AS JSON[]),
+                             lambda x: CASE WHEN regexp_full_match(json_extract_string(x, '$.id'), '[0-9]+')
+                                            THEN TRY_CAST(json_extract_string(x, '$.id') AS BIGINT) END) END AS mentionIds
   FROM parsed
   WHERE json_type(j) = 'OBJECT'
 ),
