@@ -92,6 +92,14 @@ def fact_videos(snap: DataFrame) -> DataFrame:
                       F.col("fetched_at").alias("createdAt"))
 
 
+def fact_for_write(fact: DataFrame) -> DataFrame:
+    """Range-partition the fact by (dateKey, videoID) before a write partitioned by
+    dateKey: each task writes few date folders (no small-file explosion), a large
+    day still spreads over several tasks, and files are sorted by videoID within a
+    day, which keeps Parquet min/max statistics selective."""
+    return fact.repartitionByRange("dateKey", "videoID")
+
+
 SNAPSHOT_FIELDS = ("authorID", "authorName", "avatar", *VIDEO_FIELDS, *COUNTERS)
 
 
@@ -113,7 +121,7 @@ def load_star(staging: DataFrame, categories: DataFrame, out_dir: str) -> dict[s
     out = {}
     for name, df in built.items():
         out[name] = tables.materialize(df, f"{out_dir}/{name}")
-    out["fact_videos"] = tables.materialize(fact_videos(snap), f"{out_dir}/fact_videos", ["dateKey"])
+    out["fact_videos"] = tables.materialize(fact_for_write(fact_videos(snap)), f"{out_dir}/fact_videos", ["dateKey"])
     problems = star_problems(out)
     bad = problems.limit(20).collect()
     if bad:
@@ -179,7 +187,7 @@ def fact_videos_job(spark: SparkSession, root: str, out_dir: str | None = None)
     """Build the fact and write it partitioned by dateKey; returns the written table."""
     out_dir = out_dir or session.fresh_dir(spark, "fact_videos")
     fact = fact_videos(snapshots(_staging(spark, root), ("authorID", *COUNTERS), ("stage_id", "device_id", "fetched_at", "file_path")))
-    return tables.materialize(fact, out_dir, ["dateKey"]).select(
+    return tables.materialize(fact_for_write(fact), out_dir, ["dateKey"]).select(
         "interactionID", "videoID", "authorID", "dateKey", "diggCount", "shareCount", "playCount",
         "commentCount", "collectCount", "createdAt")
 
