@@ -51,6 +51,12 @@ def _post_time(j: Column) -> Column:
     return F.coalesce(epoch, times.iso_prefix_time(j["createTimeISO"]))
 
 
+def _post_time_source(j: Column) -> Column:
+    epoch = times.epoch_seconds_to_ntz(j["createTime"])
+    iso = times.iso_prefix_time(j["createTimeISO"])
+    return F.when(epoch.isNotNull(), F.lit("epoch")).when(iso.isNotNull(), F.lit("iso"))
+
+
 FIELDS: dict[str, tuple[dict[str, str], Callable[[Column], Column]]] = {
     "videoID": ({"id": "string"}, lambda j: _digits(j["id"])),
     "authorID": ({"authorMeta.id": "string"}, lambda j: _digits(j["authorMeta"]["id"])),
@@ -60,6 +66,8 @@ FIELDS: dict[str, tuple[dict[str, str], Callable[[Column], Column]]] = {
     "text": ({"text": "string"}, lambda j: j["text"]),
     "duration": ({"videoMeta.duration": "bigint"}, lambda j: j["videoMeta"]["duration"].try_cast("int")),
     "createTime": ({"createTime": "double", "createTimeISO": "string"}, _post_time),
+    "createTimeSource": ({"createTime": "double", "createTimeISO": "string"}, _post_time_source),
+    "error": ({"error": "string"}, lambda j: j["error"]),
     "webVideoUrl": ({"webVideoUrl": "string"}, lambda j: j["webVideoUrl"]),
     "playCount": ({"playCount": "bigint"}, lambda j: j["playCount"]),
     "diggCount": ({"diggCount": "bigint"}, lambda j: j["diggCount"]),

@@ -73,12 +73,14 @@ def staging_column_check(staging: DataFrame, out_dir: str | None = None) -> Data
 
 def payload_key_inventory(staging: DataFrame) -> DataFrame:
     """Top-level keys of object payloads: how often present, how often null, when
-    first and last seen, and their share of object rows."""
-    p = staging.select("fetched_at", F.try_variant_get(J.parse("raw_json"), "$", "map<string,variant>").alias("_m"))
-    objects = p.where(F.col("_m").isNotNull())
+    first and last seen, and their share of object rows. The reader maps each
+    object to key -> value text, where only a JSON null gives NULL."""
+    p = staging.select("fetched_at", J.is_object_text("raw_json").alias("_obj"),
+                       F.from_json("raw_json", "map<string,string>").alias("_m"))
+    objects = p.where(F.col("_obj") & F.col("_m").isNotNull())
     kv = objects.select("fetched_at", F.explode("_m").alias("key_name", "_val"))
     agg = kv.groupBy("key_name").agg(
-        F.count(F.lit(1)).alias("rows_with_key"), F.count(F.when(F.is_variant_null("_val"), 1)).alias("null_rows"),
+        F.count(F.lit(1)).alias("rows_with_key"), F.count(F.when(F.col("_val").isNull(), 1)).alias("null_rows"),
         F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen"))
     total = objects.agg(F.count(F.lit(1)).alias("_total"))
     return agg.join(F.broadcast(total), how="cross").select(
@@ -88,17 +90,12 @@ def payload_key_inventory(staging: DataFrame) -> DataFrame:
 
 def crawl_item_typed(staging: DataFrame) -> DataFrame:
     """Object payloads read into typed columns; ``error`` holds a scraper error."""
-    p = staging.select("stage_id", "raw_json", J.parse("raw_json").alias("_v"))
-    v = F.col("_v")
-    objects = p.where(J.is_object_text(F.col("raw_json")) & v.isNotNull())
-    create_time, _ = times.post_time(J.node(v, "$.createTime"), J.json_string(v, "$.createTimeISO"))
-    return objects.select(
-        "stage_id", J.json_id(v, "$.id").alias("video_id"), J.json_id(v, "$.authorMeta.id").alias("author_id"),
-        create_time.alias("create_time"), J.json_integer(v, "$.playCount").alias("play_count"),
-        J.json_integer(v, "$.diggCount").alias("digg_count"),
-        J.json_integer(v, "$.videoMeta.duration").try_cast("int").alias("duration"),
-        J.field_of_elements(v, "$.hashtags", "name").alias("hashtags"),
-        J.json_string(v, "$.error").alias("error"))
+    items = parse_items(staging, ["videoID", "authorID", "createTime", "playCount", "diggCount", "duration",
+                                  "hashtagNames", "error"], ["stage_id"])
+    return items.where("is_object").select(
+        "stage_id", F.col("videoID").alias("video_id"), F.col("authorID").alias("author_id"),
+        F.col("createTime").alias("create_time"), F.col("playCount").alias("play_count"),
+        F.col("diggCount").alias("digg_count"), "duration", F.col("hashtagNames").alias("hashtags"), "error")
 
 
 def crawl_item_typed_split(staging: DataFrame, out_dir: str) -> DataFrame:
@@ -113,19 +110,16 @@ def crawl_item_typed_split(staging: DataFrame, out_dir: str) -> DataFrame:
 
 def post_time(staging: DataFrame) -> DataFrame:
     """Creation time of every staged post: epoch seconds, else ISO text."""
-    p = staging.select("stage_id", "raw_json", J.parse("raw_json").alias("_v"))
-    v = F.col("_v")
-    obj = J.is_object_text(F.col("raw_json")) & v.isNotNull()
-    value, source = times.post_time(J.node(v, "$.createTime"), J.json_string(v, "$.createTimeISO"))
-    return p.select("stage_id", F.when(obj, value).alias("create_time"), F.when(obj, source).alias("source"))
+    items = parse_items(staging, ["createTime", "createTimeSource"], ["stage_id"])
+    return items.select("stage_id", F.when(F.col("is_object"), F.col("createTime")).alias("create_time"),
+                        F.when(F.col("is_object"), F.col("createTimeSource")).alias("source"))
 
 
 def hashtag_list(staging: DataFrame) -> DataFrame:
     """Comma-joined hashtag names of every object payload."""
     from crawlhouse.functions.text import hashtag_list as joined
-    p = staging.select("stage_id", "raw_json", J.parse("raw_json").alias("_v"))
-    objects = p.where(J.is_object_text(F.col("raw_json")) & F.col("_v").isNotNull())
-    return objects.select("stage_id", joined(J.field_of_elements(F.col("_v"), "$.hashtags", "name")).alias("hashtag_list"))
+    items = parse_items(staging, ["hashtagNames"], ["stage_id"])
+    return items.where("is_object").select("stage_id", joined(F.col("hashtagNames")).alias("hashtag_list"))
 
 
 def counter_drop_report(snap: DataFrame) -> DataFrame:
