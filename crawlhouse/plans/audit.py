@@ -26,15 +26,16 @@ def _keyed(df: DataFrame, name: str = "source_name", url: str = "source_url") ->
 
 
 def _registry_ids(registry: DataFrame) -> DataFrame:
-    """Lowest id_config per insensitive (name, URL). The registry lists sources,
-    so it is small and broadcast in lookups."""
+    """Lowest id_config per insensitive (name, URL). Joins against it carry no
+    broadcast hint: adaptive execution broadcasts it when its measured size is
+    below the broadcast threshold, and shuffles otherwise."""
     return _keyed(registry).where("_valid").groupBy("_n", "_u").agg(F.min("id_config").alias("_id"))
 
 
 def lookup_sources(registry: DataFrame, wanted: DataFrame) -> DataFrame:
     """For each wanted (source_name, source_url): the lowest matching id_config,
     ignoring is_active; NULL when none matches."""
-    ids = F.broadcast(_registry_ids(registry))
+    ids = _registry_ids(registry)
     w = _keyed(wanted)
     joined = w.join(ids, ["_n", "_u"], "left")
     return joined.select(*wanted.columns, F.when(F.col("_valid"), F.col("_id")).cast("bigint").alias("id_config"))
@@ -58,7 +59,7 @@ def register_sources(registry: DataFrame, wanted: DataFrame) -> DataFrame:
     (sources, not items)."""
     pairs = wanted.groupBy("source_name", "source_url").agg(F.min("_pos").alias("_pos"))
     keyed = _keyed(pairs)
-    found = keyed.join(F.broadcast(_registry_ids(registry)), ["_n", "_u"], "left").select(
+    found = keyed.join(_registry_ids(registry), ["_n", "_u"], "left").select(
         "source_name", "source_url", "_pos",
         F.when(F.col("_valid"), F.col("_id")).alias("_id"),
         F.when(F.col("_valid"), F.col("_n")).alias("_gn"), F.when(F.col("_valid"), F.col("_u")).alias("_gu"),
