@@ -108,7 +108,9 @@ def reader_schema(fields: Iterable[str]) -> str:
 def parse_items(staging: DataFrame, fields: Iterable[str], keep: Iterable[str] = ROW_COLUMNS) -> DataFrame:
     """One row per staged row: the kept staging columns, the payload fingerprint,
     ``is_object`` and the requested typed fields. The payload is read once, with a
-    schema holding only what the fields need."""
+    schema holding only what the fields need. (A filter on a typed field placed
+    directly on this result is pushed under the projection by the optimizer and
+    re-reads the payload; jobs filter after an aggregation where they can.)"""
     fields = list(dict.fromkeys(fields))
     keep = [c for c in keep if c in staging.columns]
     schema = "struct<" + reader_schema(fields or ["videoID"]) + ">"
