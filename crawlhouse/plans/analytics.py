@@ -27,11 +27,6 @@ def _totals():
     return [F.sum(c).alias(name) for name, c in TOTALS]
 
 
-def author_names(snap: DataFrame) -> DataFrame:
-    """authorName from each author's latest snapshot over all its videos."""
-    return latest(snap.where(F.col("authorID").isNotNull()), ["authorID"], ["authorName"])
-
-
 def per_author_current(snap: DataFrame, video_cols: list[str], aggs) -> DataFrame:
     """Per author: ``aggs`` over its videos' latest snapshots, plus authorName from
     the author's own latest snapshot, in one pass over the snapshots.
