@@ -35,16 +35,31 @@ def orphans(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str
     return missing.select(F.lit(name).alias("child"), F.col("_k").cast("string").alias("key_value"), "row_count")
 
 
-def group_offsets(groups: DataFrame, order: Sequence[Column | str], size: str, base: DataFrame) -> DataFrame:
+def group_offsets(groups: DataFrame, order: Sequence[Column | str], size: str, base: DataFrame,
+                  bucket: Column | None = None) -> DataFrame:
     """Running offsets for groups of rows (e.g. one run file each).
 
     ``groups`` has one row per group with its row count ``size``; ``base`` is a
     one-row frame with column ``_base`` (the current maximum id). Adds ``_offset``:
-    ``_base`` plus the sizes of all groups before this one in ``order``. The only
-    single-partition step is this running sum over the group table, whose size is
-    the number of groups (files), not rows."""
-    w = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    running = groups.withColumn("_before", F.coalesce(F.sum(size).over(w), F.lit(0)))
+    ``_base`` plus the sizes of all groups before this one in ``order``.
+
+    With ``bucket`` (a coarse key that is monotone in ``order``, such as the day of
+    the fetch time) the prefix sum is computed in two levels: running sums within
+    each bucket in parallel, then offsets over the per-bucket totals, a table with
+    one row per bucket. Without it, the running sum is one window over the group
+    table."""
+    if bucket is None:
+        w = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        running = groups.withColumn("_before", F.coalesce(F.sum(size).over(w), F.lit(0)))
+    else:
+        g = groups.withColumn("_bucket", bucket)
+        inner = Window.partitionBy("_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        g = g.withColumn("_in_bucket", F.coalesce(F.sum(size).over(inner), F.lit(0)))
+        totals = g.groupBy("_bucket").agg(F.sum(size).alias("_bucket_total"))
+        outer = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+        totals = totals.withColumn("_bucket_before", F.coalesce(F.sum("_bucket_total").over(outer), F.lit(0)))
+        running = g.join(totals.select("_bucket", "_bucket_before"), "_bucket").withColumn(
+            "_before", F.col("_bucket_before") + F.col("_in_bucket")).drop("_bucket", "_in_bucket", "_bucket_before")
     return running.join(F.broadcast(base), how="cross").withColumn(
         "_offset", (F.col("_base") + F.col("_before")).cast("bigint")).drop("_base", "_before")
 
