@@ -19,7 +19,7 @@ def available() -> list[str]:
 
 def reference_sql(name: str) -> str:
     body = (_HERE / f"{name}.sql").read_text()
-    for part in ("snapshots", "feed", "items", "runfiles", "day", "latest"):
+    for part in ("snapshots", "feed", "items", "runfiles", "fresh", "day", "latest"):
         if "{" + part + "}" in body:
             body = body.replace("{" + part + "}", (_HERE / f"_{part}.sql").read_text().strip())
     return body
