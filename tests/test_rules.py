@@ -192,3 +192,36 @@ def test_upsert_equals_row_by_row_in_any_batch_split(spark, ops, n_batches):
         target = spark.createDataFrame(target.collect(), "key string, u int, ins int")
     got = {r.key: (r.u, r.ins) for r in target.collect()}
     assert got == table
+
+
+def test_ingest_again_adds_nothing(spark, data_root, tmp_path):
+    from crawlhouse.sources import tables
+    root = f"{data_root}/sf0.01"
+    files = tables.scan(spark, root, tables.RUN_FILES)
+    staging = tables.scan(spark, root, tables.CRAWL_STAGING)
+    registry = tables.scan(spark, root, tables.SOURCE_REGISTRY)
+    log = tables.scan(spark, root, tables.RUN_LOG)
+    first = landing.batch_ingest(files, staging, registry, log, str(tmp_path / "a"), dt.datetime(2026, 1, 1))
+    assert first["crawl_staging"].count() > 0
+    grown = staging.unionByName(first["crawl_staging"].drop("pos"), allowMissingColumns=True)
+    again = landing.batch_ingest(files, grown, registry, log.unionByName(first["run_log"], allowMissingColumns=True),
+                                 str(tmp_path / "b"), dt.datetime(2026, 1, 1))
+    assert again["crawl_staging"].count() == 0 and again["run_log"].count() == 0
+
+
+def test_staging_dedupe_is_idempotent(spark, data_root):
+    from crawlhouse.sources import tables
+    staging = tables.scan(spark, f"{data_root}/odd", tables.CRAWL_STAGING)
+    once = audit.staging_dedupe(staging)
+    twice = audit.staging_dedupe(once)
+    assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
+
+
+def test_rows_arriving_during_transform_stay_pending(spark, tmp_path):
+    before = feed_rows(spark, [{"id": "a"}, {"id": "b"}])
+    out = feed.transform(before, None, None, str(tmp_path / "t"))
+    during = before.unionByName(spark.createDataFrame(
+        [(3, "feed-1", T0, "/feed/a.json", False, json.dumps({"id": "c"}))], FEED_SCHEMA))
+    marked = {r.feed_id: r.processed for r in feed.mark_processed(during, out["batch"].select("feed_id")).collect()}
+    assert marked == {1: True, 2: True, 3: False}
+    assert sorted(r.video_id for r in out["videos"].collect()) == ["a", "b"]
