@@ -207,8 +207,8 @@ def test_ingest_again_adds_nothing(spark, data_root, tmp_path):
     again = landing.batch_ingest(files, grown, registry, log.unionByName(first["run_log"], allowMissingColumns=True),
                                  str(tmp_path / "b"), dt.datetime(2026, 1, 1))
     assert again["crawl_staging"].count() == 0
-    # files that never stage (corrupt bodies) are considered, and logged, on every run
-    assert {r.status for r in again["run_log"].collect()} <= {"FAILED"}
+    # files that stage no rows ([] or corrupt bodies) are considered, and logged, on every run
+    assert all(r.total_record == 0 for r in again["run_log"].collect())
 
 
 def test_staging_dedupe_is_idempotent(spark, data_root):
