@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from crawlhouse.functions import text as T
 from crawlhouse.functions import times
+from crawlhouse.operators.ranking import dense_rank_desc
 from crawlhouse.operators.snapshots import COUNTERS, day_snapshots, latest, snapshots
 from crawlhouse.sources import tables
 
@@ -122,11 +123,11 @@ def top_videos_daily(snap: DataFrame, k: int = 10) -> DataFrame:
 
 def author_daily_rank(snap: DataFrame) -> DataFrame:
     """Dense rank of authors within each crawl day by the plays of their videos'
-    day snapshots."""
+    day snapshots. The rank is computed over range-partitioned distinct play
+    totals, so one busy day is ranked by many tasks."""
     day = day_snapshots(snap, ["authorID", "playCount"]).where(F.col("authorID").isNotNull())
     per = day.groupBy("dateKey", "authorID").agg(F.sum("playCount").alias("plays")).where(F.col("plays").isNotNull())
-    w = Window.partitionBy("dateKey").orderBy(F.col("plays").desc())
-    return per.select("dateKey", "authorID", "plays", F.dense_rank().over(w).cast("int").alias("rank"))
+    return dense_rank_desc(per, ["dateKey"], "plays").select("dateKey", "authorID", "plays", "rank")
 
 
 def author_rolling_videos(snap: DataFrame, days: int = 7) -> DataFrame:

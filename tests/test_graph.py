@@ -52,3 +52,19 @@ def test_pagerank_matches_power_iteration(spark):
     assert abs(sum(got.values()) - 1.0) < 1e-9
     for v in ids:
         assert abs(got[v] - r[idx[v]]) < 1e-8
+
+
+def test_distributed_dense_rank_matches_window(spark):
+    import random
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+    from crawlhouse.operators.ranking import dense_rank_desc
+    rnd = random.Random(7)
+    rows = [(d, a, rnd.choice([None, 0, 5, 5, 10, rnd.randint(0, 50)])) for d in range(3) for a in range(200)]
+    df = spark.createDataFrame(rows, "day int, author int, plays long")
+    got = dense_rank_desc(df, ["day"], "plays", partitions=7)
+    w = Window.partitionBy("day").orderBy(F.col("plays").desc())
+    want = df.where(F.col("plays").isNotNull()).withColumn("rank", F.dense_rank().over(w).cast("int"))
+    want = want.unionByName(df.where(F.col("plays").isNull()).withColumn("rank", F.lit(None).cast("int")))
+    assert sorted(map(tuple, got.select("day", "author", "plays", "rank").collect()), key=repr) == \
+        sorted(map(tuple, want.select("day", "author", "plays", "rank").collect()), key=repr)
