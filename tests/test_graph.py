@@ -68,3 +68,46 @@ def test_distributed_dense_rank_matches_window(spark):
     want = want.unionByName(df.where(F.col("plays").isNull()).withColumn("rank", F.lit(None).cast("int")))
     assert sorted(map(tuple, got.select("day", "author", "plays", "rank").collect()), key=repr) == \
         sorted(map(tuple, want.select("day", "author", "plays", "rank").collect()), key=repr)
+
+
+def test_mention_jobs_on_sample_tables(spark, data_root):
+    from crawlhouse.plans import graph as G
+    from crawlhouse.operators.snapshots import snapshots
+    from crawlhouse.sources import tables
+    root = f"{data_root}/sf0.01"
+    snap = snapshots(tables.scan(spark, root, tables.CRAWL_STAGING), ["authorID", "mentionIds"])
+    edges = [(r.src_author, r.dst_author, r.video_count) for r in G.mention_edges(snap).collect()]
+    authors = {r.authorID for r in snap.where("authorID IS NOT NULL").select("authorID").distinct().collect()}
+    nodes = authors | {e[0] for e in edges} | {e[1] for e in edges}
+    parent = {n: n for n in nodes}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+    for a, b, _ in edges:
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    members = {}
+    for n in nodes:
+        members.setdefault(find(n), []).append(n)
+    want = {n: (min(members[find(n)]), len(members[find(n)])) for n in nodes}
+    got = {r.author_id: (r.component, r.size) for r in G.mention_components(snap).collect()}
+    assert got == want
+
+    ids = sorted({e[0] for e in edges} | {e[1] for e in edges})
+    idx = {v: i for i, v in enumerate(ids)}
+    n = len(ids)
+    m = np.zeros((n, n))
+    for s, d, w in edges:
+        m[idx[d], idx[s]] += w
+    out = m.sum(axis=0)
+    p = np.divide(m, out, out=np.zeros_like(m), where=out > 0)
+    r = np.full(n, 1.0 / n)
+    for _ in range(2000):
+        r = (1 - 0.85) / n + 0.85 * (p @ r + r[out == 0].sum() / n)
+    pr = {row.author_id: row.score for row in G.mention_pagerank(snap).collect()}
+    assert set(pr) == set(ids)
+    assert max(abs(pr[v] - r[idx[v]]) for v in ids) < 1e-8
