@@ -8,6 +8,8 @@ video and crawl run (a run is ``(device_id, fetched_at)``), partitioned by
 """
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -114,14 +116,19 @@ def load_star(staging: DataFrame, categories: DataFrame, out_dir: str) -> dict[s
     snap = tables.materialize(snapshots(staging, SNAPSHOT_FIELDS, ("stage_id", "device_id", "fetched_at", "file_path")),
                               f"{out_dir}/snapshots")
     built = {
-        "dim_authors": dim_authors(snap, categories),
-        "dim_videos": dim_videos(snap),
-        "dim_date": dim_date(snap),
+        "dim_authors": (dim_authors(snap, categories), None),
+        "dim_videos": (dim_videos(snap), None),
+        "dim_date": (dim_date(snap), None),
+        "fact_videos": (fact_for_write(fact_videos(snap)), ["dateKey"]),
     }
-    out = {}
-    for name, df in built.items():
-        out[name] = tables.materialize(df, f"{out_dir}/{name}")
-    out["fact_videos"] = tables.materialize(fact_for_write(fact_videos(snap)), f"{out_dir}/fact_videos", ["dateKey"])
+    # The four tables depend only on the written snapshots: submit them as
+    # concurrent Spark jobs so their stages share the executors.
+    with ThreadPoolExecutor(max_workers=len(built)) as pool:
+        futures = {name: pool.submit(tables.write, df, f"{out_dir}/{name}", "errorifexists", parts)
+                   for name, (df, parts) in built.items()}
+        for f in futures.values():
+            f.result()
+    out = {name: spark.read.parquet(f"{out_dir}/{name}") for name in built}
     problems = star_problems(out)
     bad = problems.limit(20).collect()
     if bad:
