@@ -92,6 +92,12 @@ def run_file_parse(path: Column, zone: str = "UTC") -> tuple[Column, Column]:
     return device, ts
 
 
+def ntz_literal(value) -> Column:
+    """A Python datetime as a TIMESTAMP_NTZ literal, independent of the session
+    time zone."""
+    return F.expr(f"TIMESTAMP_NTZ'{value:%Y-%m-%d %H:%M:%S.%f}'")
+
+
 def date_key(ts_or_date: Column) -> Column:
     """A date as the integer yyyyMMdd."""
     d = F.to_date(ts_or_date)

@@ -110,7 +110,7 @@ def log_count_correction(run_log: DataFrame, staging: DataFrame, now: dt.datetim
     joined = run_log.join(staged, "file_name", "left")
     fix = (F.col("status") == F.lit("SUCCESS")) & F.col("_staged").isNotNull()
     total = F.when(fix, F.col("_staged")).otherwise(F.col("total_record")).cast("int")
-    now_col = F.lit(now).cast("timestamp_ntz")
+    now_col = times.ntz_literal(now)
     out = joined.withColumn("_new", total)
     changed = ~F.col("_new").eqNullSafe(F.col("total_record"))
     return out.select(*[F.col(c) for c in run_log.columns if c not in ("total_record", "created_at", "update_at")],

@@ -46,7 +46,7 @@ def crawl_outcomes(runs: DataFrame, items: DataFrame, registry: DataFrame, sourc
         from crawlhouse.sources.landing import write_runs
         write_runs(ok, landing_dir)
     success = F.col("status") == "SUCCEEDED"
-    now_col = F.lit(now).cast("timestamp_ntz")
+    now_col = times.ntz_literal(now)
     return joined.crossJoin(F.broadcast(id_config)).select(
         "run_id", F.col("id_config").cast("bigint"),
         F.when(success, F.col("file_name")).otherwise(F.lit(FAILED_STEP)).alias("file_name"),
