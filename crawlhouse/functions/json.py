@@ -10,9 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
-
-
 def parse(text: Column | str) -> Column:
     """JSON text to VARIANT; NULL when the text is not valid JSON."""
     return F.try_parse_json(text)
@@ -55,20 +52,6 @@ def value_type(x: Column) -> Column:
     return F.schema_of_variant(x)
 
 
-def json_integer(v: Column, path: str) -> Column:
-    """An integer JSON number at ``path`` as BIGINT. Strings, fractions, booleans,
-    objects and numbers outside the BIGINT range give NULL."""
-    x = node(v, path)
-    return F.when(value_type(x).isin(*INTEGER_TYPES), F.try_variant_get(x, "$", "bigint"))
-
-
-def json_id(v: Column, path: str) -> Column:
-    """An id given as a string or a number, read from its exact decimal digits as
-    BIGINT. Anything else (signs, spaces, fractions, other types) gives NULL."""
-    t = json_string(v, path)
-    return F.when(t.rlike("^[0-9]+$"), t.try_cast("bigint"))
-
-
 def is_object_text(text: Column | str) -> Column:
     """Cheap test that JSON text starts with an object (pair it with a successful
     parse to know it is a JSON object)."""
@@ -76,17 +59,6 @@ def is_object_text(text: Column | str) -> Column:
     return c.rlike(r"^\s*\{")
 
 
-def array_of(v: Column, path: str) -> Column:
-    """The array at ``path`` as ARRAY<VARIANT>; NULL when absent or not an array."""
-    return F.try_variant_get(v, path, "array<variant>")
-
-
-def field_of_elements(v: Column, path: str, field: str, type_: str = "string") -> Column:
-    """``path[*].field`` keeping array order; elements that are not objects or lack
-    the field give NULL entries."""
-    return F.transform(array_of(v, path), lambda e: F.try_variant_get(e, f"$.{field}", type_))
-
-
 def json_of(x: Column) -> Column:
     """VARIANT to JSON text (keys sorted), equal by value to the original."""
     return F.to_json(x)

@@ -53,19 +53,6 @@ def is_number(x: Column) -> Column:
     return F.coalesce(F.startswith(t, F.lit("DECIMAL")) | t.isin(*NUMERIC_PREFIXES), F.lit(False))
 
 
-def post_time(create_time: Column, create_time_iso: Column) -> tuple[Column, Column]:
-    """Creation time of a post from the crawl payload: the numeric epoch seconds of
-    ``createTime`` when present, else ``createTimeISO`` read to the second.
-
-    ``create_time`` is the VARIANT node of ``createTime``; ``create_time_iso`` the
-    ISO text. Returns ``(time, source)`` with source 'epoch', 'iso' or NULL."""
-    epoch = F.when(is_number(create_time), epoch_seconds_to_ntz(F.try_variant_get(create_time, "$", "double")))
-    iso = iso_prefix_time(create_time_iso)
-    value = F.coalesce(epoch, iso)
-    source = F.when(epoch.isNotNull(), F.lit("epoch")).when(iso.isNotNull(), F.lit("iso"))
-    return value, source
-
-
 def last_segment(path: Column) -> Column:
     """Last '/'-separated segment of a path."""
     return F.regexp_extract(path, r"([^/]*)$", 1)

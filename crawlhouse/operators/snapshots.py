@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T_
 
 from crawlhouse.functions import json as J
-from crawlhouse.functions import text as T
 from crawlhouse.functions import times
 
 COUNTERS = ("playCount", "diggCount", "shareCount", "commentCount", "collectCount")
@@ -187,7 +186,3 @@ def day_snapshots(snap: DataFrame, cols: Iterable[str]) -> DataFrame:
     cols = list(cols)
     dated = with_dates(snap)
     return latest(dated, ["videoID", "dateKey"], ["date", "fetched_at", "stage_id", *cols])
-
-
-def hashtag_text(names: Column) -> Column:
-    return T.hashtag_list(names)

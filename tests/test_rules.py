@@ -6,7 +6,6 @@ import json
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from crawlhouse.operators.snapshots import COUNTERS, snapshots
 from crawlhouse.operators.upsert import upsert
@@ -227,3 +226,33 @@ def test_rows_arriving_during_transform_stay_pending(spark, tmp_path):
     marked = {r.feed_id: r.processed for r in feed.mark_processed(during, out["batch"].select("feed_id")).collect()}
     assert marked == {1: True, 2: True, 3: False}
     assert sorted(r.video_id for r in out["videos"].collect()) == ["a", "b"]
+
+
+def test_crawl_once_cycle(spark, tmp_path):
+    from crawlhouse.plans import crawl
+    # made-up scraper run and dataset items for the test
+    items = {"ds1": [json.dumps({"id": str(7000000000000000100 + i), "text": "é"}) for i in range(5)]}
+
+    def start_run():
+        return {"run_id": "run1", "dataset_id": "ds1", "device_id": "dev", "status": "SUCCEEDED",
+                "started_at": dt.datetime(2025, 11, 30, 23, 59, 0), "finished_at": dt.datetime(2025, 12, 1, 0, 0, 5),
+                "item_count": 5}
+
+    def fetch_page(dataset_id, offset, limit):
+        return items[dataset_id][offset:offset + limit]
+
+    def failing_run():
+        raise RuntimeError("scraper unavailable")
+
+    reg = spark.createDataFrame([(1, "shortvid", "https://www.shortvid.example")],
+                                "id_config long, source_name string, source_url string")
+    seen = []
+    log = crawl.crawl_once(spark, reg, ("ShortVid", "https://www.shortvid.example"), start_run, fetch_page,
+                           str(tmp_path / "landing"), dt.datetime(2026, 1, 1), seen.append).first()
+    assert (log.status, log.total_record, log.id_config, log.file_name) == ("SUCCESS", 5, 1, "dev_run_01122025T000005Z.json")
+    assert seen and seen[0]["status"] == "SUCCESS"
+    files = landing_src.read_landing(spark, str(tmp_path / "landing"), glob="*.txt")
+    assert [json.loads(r.item)["text"] for r in landing_src.read_runs(files, glob="*.txt").collect()] == ["é"] * 5
+    failed = crawl.crawl_once(spark, reg, ("shortvid", "https://www.shortvid.example"), failing_run, fetch_page,
+                              str(tmp_path / "landing2"), dt.datetime(2026, 1, 1)).first()
+    assert (failed.status, failed.total_record, failed.file_name) == ("FAILED", 0, crawl.FAILED_STEP)
