@@ -83,15 +83,17 @@ def dim_date(snap: DataFrame) -> DataFrame:
     return days.select(times.date_key(F.col("date")).alias("dateKey"), times.weekday_name(F.col("date")).alias("day"), "date")
 
 
-def fact_videos(snap: DataFrame) -> DataFrame:
-    """One row per (video, run) taking the run's last snapshot of the video."""
+def fact_videos(snap: DataFrame, keep_device: bool = False) -> DataFrame:
+    """One row per (video, run) taking the run's last snapshot of the video.
+    ``keep_device`` also returns the run's device_id (the fact itself does not
+    carry it)."""
     run_last = F.col("stage_id")
     agg = snap.groupBy("videoID", "device_id", "fetched_at").agg(
         F.max("stage_id").alias("interactionID"),
         *[F.max_by(c, run_last).alias(c) for c in ("authorID", *COUNTERS)])
     return agg.select("interactionID", "videoID", "authorID", times.date_key(F.col("fetched_at")).alias("dateKey"),
                       "diggCount", "shareCount", "playCount", "commentCount", "collectCount",
-                      F.col("fetched_at").alias("createdAt"))
+                      F.col("fetched_at").alias("createdAt"), *(["device_id"] if keep_device else []))
 
 
 def fact_for_write(fact: DataFrame) -> DataFrame:
