@@ -256,3 +256,29 @@ def test_crawl_once_cycle(spark, tmp_path):
     failed = crawl.crawl_once(spark, reg, ("shortvid", "https://www.shortvid.example"), failing_run, fetch_page,
                               str(tmp_path / "landing2"), dt.datetime(2026, 1, 1)).first()
     assert (failed.status, failed.total_record, failed.file_name) == ("FAILED", 0, crawl.FAILED_STEP)
+
+
+def test_late_files_with_small_blocks_match_brute_force(spark):
+    import random
+    rnd = random.Random(3)
+    rows, sid = [], 0
+    for i in range(60):
+        dev = rnd.choice(["d1", "d2"])
+        t = T0 + dt.timedelta(hours=rnd.randint(0, 24 * 6))
+        for _ in range(rnd.randint(1, 3)):
+            sid += 1
+            rows.append((sid, dev, t, None, "{}", f"/l/{dev}/f{i}.json", False))
+    rnd.shuffle(rows)
+    rows = [(i + 1, *r[1:]) for i, r in enumerate(sorted(rows, key=lambda r: rnd.random()))]
+    df = spark.createDataFrame(rows, CRAWL_SCHEMA)
+    got = {r.file_path: r.newer_files_before for r in audit.late_file_report(df, stage_block=7).collect()}
+    files = {}
+    for r in rows:
+        f = files.setdefault(r[5], [r[1], r[2], r[0]])
+        f[2] = min(f[2], r[0])
+    want = {}
+    for p, (dev, t, s) in files.items():
+        n = sum(1 for q, (d2, t2, s2) in files.items() if d2 == dev and t2 > t and s2 < s)
+        if n:
+            want[p] = n
+    assert got == want
