@@ -18,24 +18,27 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _both_ways(pairs: DataFrame) -> DataFrame:
-    """Undirected edge set as (u, v) in both orientations, no self loops."""
-    p = pairs.where(F.col("u") != F.col("v"))
-    return p.unionByName(p.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
+class NotConverged(RuntimeError):
+    """An iteration reached its limit before its result was final."""
 
 
 def _large_star(e: DataFrame) -> DataFrame:
-    m = e.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    out = e.join(m, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v"))
-    return _both_ways(out)
+    """Link each node's greater neighbours to the least node around it."""
+    both = e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    return both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
 
 
 def _small_star(e: DataFrame) -> DataFrame:
-    lower = e.where(F.col("v") < F.col("u"))
-    m = lower.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    spokes = lower.join(m, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-    hub = m.select("u", F.col("m").alias("v"))
-    return _both_ways(spokes.unionByName(hub))
+    """Link each node and its lesser neighbours to the least of these."""
+    least = e.groupBy("u").agg(F.min("v").alias("m"))
+    spokes = e.join(least, "u").where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return spokes.unionByName(least.withColumnRenamed("m", "v")).distinct()
+
+
+def _fingerprint(e: DataFrame) -> tuple:
+    """Number of edges and a checksum that their order doesn't change."""
+    return tuple(e.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first())
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
@@ -44,16 +47,20 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     ``nodes`` has column ``id``; ``edges`` has ``src`` and ``dst`` (direction is
     ignored). Alternates large-star and small-star rounds (Kiveris et al., 2014)
     until the edge set no longer changes; the result is a star per component
-    around its smallest id. Isolated nodes label themselves."""
-    e = _checkpoint(_both_ways(edges.select(F.col("src").alias("u"), F.col("dst").alias("v"))))
+    around its smallest id. Isolated nodes label themselves. Raises ``NotConverged``
+    rather than return an unfinished labelling."""
+    e = _checkpoint(edges.where("src <> dst").select(
+        F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v")).distinct())
+    before = _fingerprint(e)
     for _ in range(max_rounds):
-        nxt = _checkpoint(_small_star(_large_star(e)))
-        changed = nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count()
-        e = nxt
-        if changed == 0:
+        e = _checkpoint(_small_star(_large_star(e)))
+        after = _fingerprint(e)
+        if after == before:
             break
-    labels = e.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("component"))
-    return nodes.select("id").distinct().join(labels.select(F.col("u").alias("id"), "component"), "id", "left").select(
+        before = after
+    else:
+        raise NotConverged(f"components still changed after {max_rounds} rounds")
+    return nodes.select("id").distinct().join(e.select(F.col("u").alias("id"), F.col("v").alias("component")), "id", "left").select(
         "id", F.coalesce("component", "id").alias("component"))
 
 
@@ -64,14 +71,15 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_ro
     Nodes are all edge ends. A node passes rank to its successors in proportion
     to edge weight; nodes without out-edges spread theirs evenly over all nodes;
     every node also gets (1 - damping) / N. Iterates until the L1 change is below
-    ``tol``. Scores sum to 1."""
+    ``tol``; raises ``NotConverged`` if that takes more than ``max_rounds``. Scores sum to 1."""
+    edges = _checkpoint(edges)
     nodes = _checkpoint(edges.select(F.col("src").alias("id")).unionByName(edges.select(F.col("dst").alias("id"))).distinct())
     n = nodes.count()
     if n == 0:
         return nodes.withColumn("score", F.lit(0.0))
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("_w"))
     trans = _checkpoint(edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("_w")).alias("p")))
-    sinks = nodes.join(out_w.select(F.col("src").alias("id")), "id", "left_anti").withColumn("_sink", F.lit(True))
+    sinks = _checkpoint(nodes.join(out_w.select(F.col("src").alias("id")), "id", "left_anti"))
     ranks = _checkpoint(nodes.withColumn("score", F.lit(1.0 / n)))
     for i in range(max_rounds):
         dangling = ranks.join(sinks, "id").agg(F.coalesce(F.sum("score"), F.lit(0.0))).first()[0]
@@ -87,5 +95,5 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_ro
             ranks.unpersist()
         ranks = new
         if delta is not None and delta < tol:
-            break
-    return ranks
+            return ranks
+    raise NotConverged(f"ranks still changed by {delta} after {max_rounds} rounds")
