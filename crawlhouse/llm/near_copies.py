@@ -20,7 +20,11 @@ from crawlhouse.sources import tables
 
 #: Document frequencies are counted in so many slots, to which elements are hashed.
 SLOTS = 1 << 16
-BANDS, ROWS = 16, 4
+DAMPING = 0.1
+#: Two texts of similarity 0.8 share a band with probability 0.998, of 0.5 with 0.28.
+BANDS, ROWS = 21, 6
+#: Members of a bucket that one task compares with as many others, and the share of samples in which likely pairs agree.
+COMPARED, LIKELY = 2_000, 0.66
 #: So many remaining pairs are compared at once, without looking for short cuts.
 FEW_PAIRS = 100_000
 
@@ -43,7 +47,10 @@ def elements(text: str | None, shingle: int) -> np.ndarray:
 
 
 def shingle_weights(docs: DataFrame, text: str, shingle: int) -> np.ndarray:
-    """Inverse document frequency of each slot, counted over all documents."""
+    """Damped inverse document frequency of each slot, counted over all documents.
+
+    The damping keeps large groups together: their own number makes their shingles common, and full
+    weights would then let a few changed words outweigh a text that is otherwise the same."""
 
     def counted(batches):
         total, n = np.zeros(SLOTS + 1, np.int64), 0
@@ -60,37 +67,70 @@ def shingle_weights(docs: DataFrame, text: str, shingle: int) -> np.ndarray:
     rows = docs.select(text).mapInArrow(counted, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
     total = np.zeros(SLOTS + 1)
     total[rows["slot"].to_numpy()] = rows["n"].to_numpy()
-    return np.log((1 + total[SLOTS]) / (1 + np.minimum(total[:SLOTS], total[SLOTS]))) + 1
+    return (np.log((1 + total[SLOTS]) / (1 + np.minimum(total[:SLOTS], total[SLOTS]))) + 1) ** DAMPING
 
 
 @lru_cache(2)
 def _samplers(weights: bytes, seed: int = 7) -> np.ndarray:
     """ln a of Ioffe's consistent weighted sampling for each slot and hash. As an element has the
     same weight in all documents, its draws are made once; the least one samples a document."""
-    rng = np.random.default_rng(seed)
-    size = (SLOTS, BANDS * ROWS)
-    r, c = rng.gamma(2, 1, size).astype(np.float32), rng.gamma(2, 1, size).astype(np.float32)
-    beta = rng.random(size, np.float32)
-    t = np.floor(np.log(np.frombuffer(weights, np.float64))[:, None] / r + beta)
-    return np.log(c) - r * (t - beta) - r
+    rng, parts = np.random.default_rng(seed), []
+    for weight in np.split(np.log(np.frombuffer(weights, np.float64)).astype(np.float32)[:, None], 16):
+        size = (len(weight), BANDS * ROWS)
+        r, c = rng.standard_gamma(2, size, np.float32), rng.standard_gamma(2, size, np.float32)
+        beta = rng.random(size, np.float32)
+        parts.append(np.log(c) - r * (np.floor(weight / r + beta) - beta) - r)
+    return np.concatenate(parts)
 
 
-def band_keys(found: np.ndarray, weights: bytes) -> np.ndarray:
-    """The sampled elements, hashed in bands."""
+def samples(found: np.ndarray, weights: bytes) -> np.ndarray:
+    """The element that each hash samples. Two texts agree in a share of them that is their similarity."""
     draws, best = _samplers(weights), None
-    for start in range(0, len(found), 4096):
-        part = found[start:start + 4096]
+    for start in range(0, len(found), 2048):
+        part = found[start:start + 2048]
         values = draws[part >> np.uint32(16)]
         at = values.argmin(axis=0)
         least = values[at, np.arange(values.shape[1])]
         best = (least, part[at]) if best is None else (
             np.minimum(best[0], least), np.where(least < best[0], part[at], best[1]))
+    return best[1]
+
+
+def band_keys(sampled: np.ndarray) -> np.ndarray:
+    """Samples hashed in bands."""
     keys = np.arange(BANDS, dtype=np.uint64)
-    for column in best[1].reshape(BANDS, ROWS).T:
+    for column in sampled.reshape(BANDS, ROWS).T:
         keys = mixed(keys * np.uint64(31) + column + np.uint64(1))
     return keys.view(np.int64)
 
 
+def _likely_pairs(placed: DataFrame, sampled: DataFrame) -> DataFrame:
+    """The pairs (``a``, ``b``) of texts from different classes that share a bucket and agree in most
+    samples. Only these leave the tasks, each of which compares two blocks of a bucket. A pair
+    of similarity 0.8 agrees in too few samples once in some 30,000 times."""
+    sizes = placed.groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / COMPARED).cast("int").alias("blocks"))
+    rows = placed.join(sizes, "bucket").join(sampled, "id").withColumn(
+        "block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+
+    def compared(rows: pa.Table) -> pa.Table:
+        ids, classes, block = (rows[c].to_numpy() for c in ("id", "component", "block"))
+        agree = np.frombuffer(b"".join(rows["samples"].to_pylist()), np.uint8).reshape(len(ids), -1)
+        left = np.flatnonzero(block == rows["low"][0].as_py())
+        right = np.flatnonzero(block == rows["high"][0].as_py())
+        a, b = [ids[:0]], [ids[:0]]
+        for part in np.split(left, range(32, len(left), 32)):
+            shared = (agree[part][:, None] == agree[right]).sum(2)
+            i, j = np.nonzero((shared >= LIKELY * agree.shape[1]) & (classes[part][:, None] != classes[right]))
+            a.append(ids[part[i]])
+            b.append(ids[right[j]])
+        return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
+
+    return rows.select("bucket", "id", "component", "samples", "block", F.least("block", "other").alias("low"),
+                       F.greatest("block", "other").alias("high")).groupBy("bucket", "low", "high").applyInArrow(
+        compared, "a long, b long")
+
+
 def similarity(a: np.ndarray, b: np.ndarray, weights: np.ndarray) -> float:
     """Weighted Jaccard similarity of two sorted element arrays."""
     weigh = lambda x: float(weights[x >> np.uint32(16)].sum())
@@ -119,8 +159,8 @@ def near_copy_classes(docs: DataFrame, threshold: float = 0.8, shingle: int = 5,
     1. Equal texts are one text, named after their smallest key.
     2. Texts that share a band of samples are candidates. Each is first compared with one
        member of its bucket, which joins a large group of copies with few comparisons; while that
-       halves the pairs from different classes that remain in the buckets, it is repeated with
-       other members; then all remaining pairs are compared. No pair is left out for the size of its bucket.
+       leaves clearly fewer pairs from different classes in the buckets, it is repeated with other
+       members; then all remaining pairs are compared. No pair is left out for the size of its bucket.
     3. Linked texts are joined to classes.
 
     NULL texts are copies of nothing, texts without words only of equal texts; rows with the
@@ -132,26 +172,29 @@ def near_copy_classes(docs: DataFrame, threshold: float = 0.8, shingle: int = 5,
     weights = shingle_weights(docs, "text", shingle)
     raw = weights.tobytes()
 
-    @F.arrow_udf("array<bigint>")
-    def bands(texts: pa.Array) -> pa.Array:
+    @F.arrow_udf("struct<bands:array<bigint>,samples:binary>")
+    def signature(texts: pa.Array) -> pa.Array:
         found = (elements(t, shingle) for t in texts.to_pylist())
-        return pa.array([band_keys(f, raw) if len(f) else None for f in found], pa.list_(pa.int64()))
+        drawn = [samples(f, raw) if len(f) else None for f in found]
+        return pa.StructArray.from_arrays(
+            [pa.array([None if d is None else band_keys(d) for d in drawn], pa.list_(pa.int64())),
+             pa.array([None if d is None else d.astype(np.uint8).tobytes() for d in drawn], pa.binary())],
+            ["bands", "samples"])
 
     @F.arrow_udf("binary")
     def element_sets(texts: pa.Array) -> pa.Array:
         return pa.array([elements(t, shingle).tobytes() for t in texts.to_pylist()], pa.binary())
 
     signed = keep(docs.select("id", F.coalesce(F.md5("text"), F.concat(F.lit("null "), "id")).alias("content"),
-                              bands(F.col("text")).alias("bands")), "near-copy-bands")
-    texts = keep(signed.groupBy("content").agg(F.min("id").alias("text_id"), F.any_value("bands").alias("bands")),
-                 "near-copy-texts")
+                              signature(F.col("text")).alias("signature")), "near-copy-signatures")
+    texts = keep(signed.groupBy("content").agg(F.min("id").alias("text_id"), F.any_value("signature").alias("signature")).select(
+        "content", "text_id", "signature.*"), "near-copy-texts")
     slots = texts.where("bands IS NOT NULL").select(F.col("text_id").alias("id"), F.explode("bands").alias("bucket"))
     shared = slots.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
     buckets = keep(slots.join(shared, "bucket"), "near-copy-buckets")
     sets = keep(docs.join(buckets.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]).select(
         "id", element_sets(F.col("text")).alias("elements")), "near-copy-sets")
     ids = buckets.select("id").distinct()
-    count = ids.count()
 
     links, before, classes = None, float("inf"), ids.withColumn("component", F.col("id"))
     for attempt in itertools.count():
@@ -162,10 +205,12 @@ def near_copy_classes(docs: DataFrame, threshold: float = 0.8, shingle: int = 5,
         left = open_buckets.agg(F.sum("pairs")).first()[0] or 0
         if not left:
             break
-        last = left <= max(FEW_PAIRS, 2 * count) or left > before / 2
+        last = left <= FEW_PAIRS or left > before * 0.7
         before = left
         placed = placed.join(open_buckets.select("bucket"), "bucket")
-        if last:
+        if last and left > FEW_PAIRS:
+            pairs = _likely_pairs(placed, texts.select(F.col("text_id").alias("id"), "samples"))
+        elif last:
             other = placed.select("bucket", F.col("id").alias("b"), F.col("component").alias("other"))
             pairs = placed.withColumnRenamed("id", "a").join(other, "bucket").where("component < other")
         else:
