@@ -56,6 +56,7 @@ class PieceCoder:
         # Where no piece runs from a word into the next one's space mark, the best
         # path of a text is that of its words, each of which is searched once.
         self.by_word = not any(re.search(f"[^{SPACE}]{SPACE}", p) for p, _ in plain)
+        self.characters = frozenset(p for p, _ in plain if len(p) == 1)
         self.words: dict[str, list[int]] = {}
         special = [i for i, is_plain in enumerate(vocabulary.plain) if not is_plain]
         self.bytes_of = {i: bytes([b]) for b, i in vocabulary.byte_ids.items()}
@@ -68,6 +69,8 @@ class PieceCoder:
         the best score of its end. A character without a piece of its own may also
         pass as unknown."""
         n = len(text)
+        if self.characters.issuperset(text):
+            return self._known_path(text)
         best = [0.0] + [float("-inf")] * n
         came = [(-1, 0)] * (n + 1)
         single = bytearray(n + 1)
@@ -92,6 +95,22 @@ class PieceCoder:
             at -= length
         return self._spell(path[::-1], text)
 
+    def _known_path(self, text: str) -> list[int]:
+        """The same search where every character has a piece, so none can pass as unknown."""
+        best = [0.0] + [float("-inf")] * len(text)
+        came = [(0, 0)] * len(best)
+        for last, step in self.automaton.iter(text):
+            total = best[last + 1 - step[1]] + step[2]
+            if total > best[last + 1]:
+                best[last + 1] = total
+                came[last + 1] = step
+        path, at = [], len(text)
+        while at:
+            path.append(came[at][0])
+            at -= came[at][1]
+        path.reverse()
+        return path
+
     def _unknown(self, end, best, came, single):
         total = best[end - 1] + self.unknown_score
         if not single[end] and total > best[end]:
