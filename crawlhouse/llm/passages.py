@@ -71,8 +71,8 @@ def _marked(texts: list[Text], recurring: list[np.ndarray], window: int) -> list
 
 
 def repeated_windows(docs: DataFrame, window: int = 50) -> DataFrame:
-    """(``id``, ``starts``): where the windows of each document start that an earlier one holds too.
-    ``docs`` has ``id`` and ``text``."""
+    """(``id``, ``starts``, ``copy``): where the windows of each document start that an earlier one
+    holds too, or that the whole text is a copy of an earlier one. ``docs`` has ``id`` and ``text``."""
     spark = docs.sparkSession
     keep = lambda df, name: tables.materialize(df, session.fresh_dir(spark, name))
     docs = docs.where("id IS NOT NULL AND text IS NOT NULL")
@@ -89,7 +89,11 @@ def repeated_windows(docs: DataFrame, window: int = 50) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(ids)), pa.array(np.concatenate(phrases))],
                                                  ["id", "phrase"])
 
-    phrases = keep(docs.mapInArrow(chosen, "id long, phrase long"), "passage-phrases")
+    # A copy of a whole text adds no passage, and all its windows repeat.
+    contents = docs.select("id", F.md5("text").alias("content"))
+    first = contents.groupBy("content").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    copies = keep(contents.join(first, "content").where("id > first").select("id").distinct(), "passage-copies")
+    phrases = keep(docs.mapInArrow(chosen, "id long, phrase long").join(copies, "id", "left_anti"), "passage-phrases")
     recurring = phrases.groupBy("phrase").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
     held = phrases.join(recurring.select("phrase"), "phrase").groupBy("id").agg(F.collect_set("phrase").alias("phrases"))
 
@@ -108,8 +112,9 @@ def repeated_windows(docs: DataFrame, window: int = 50) -> DataFrame:
     windows = keep(docs.join(held.hint("shuffle_hash"), "id").select("id", "text", "phrases").mapInArrow(
         located, "id long, start int, a long, b long"), "passage-windows")
     first = windows.groupBy("a", "b").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    return keep(windows.join(first, ["a", "b"]).where("id > first").groupBy("id").agg(
-        F.collect_set("start").alias("starts")), "passage-repeats")
+    repeats = windows.join(first, ["a", "b"]).where("id > first").groupBy("id").agg(F.collect_set("start").alias("starts"))
+    return keep(repeats.withColumn("copy", F.lit(False)).unionByName(copies.select(
+        "id", F.array().cast("array<int>").alias("starts"), F.lit(True).alias("copy"))), "passage-repeats")
 
 
 def drop_repeated_passages(docs: DataFrame, window: int = 50, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -126,12 +131,14 @@ def drop_repeated_passages(docs: DataFrame, window: int = 50, text: str = "text"
     kind = "struct<kept:string,n_words:bigint,n_removed:bigint>"
 
     @F.arrow_udf(kind)
-    def cut(texts: pa.Array, starts: pa.Array) -> pa.Array:
+    def cut(texts: pa.Array, starts: pa.Array, copies: pa.Array) -> pa.Array:
         kept, total, removed = [], [], []
-        for value, at in zip(texts.to_pylist(), starts.to_pylist()):
+        for value, at, copy in zip(texts.to_pylist(), starts.to_pylist(), copies.to_pylist()):
             words = (value or "").encode("utf-8", "replace").split()
             total.append(len(words))
-            if at:
+            if copy and len(words) >= window:
+                words = []
+            elif at:
                 edges = np.zeros(len(words) + 1, np.int64)
                 edges[at] += 1
                 np.subtract.at(edges, np.array(at) + window, 1)
@@ -145,4 +152,4 @@ def drop_repeated_passages(docs: DataFrame, window: int = 50, text: str = "text"
     columns = [c for c in docs.columns if c.lower() not in ("kept", "n_words", "n_removed")]
     rows = docs.select(F.struct(*columns).alias("doc"), F.col(key).cast("long").alias("id"))
     joined = rows.join(repeats.hint("shuffle_hash"), "id", "left")
-    return joined.select("doc", cut(F.col(f"doc.{text}"), F.col("starts")).alias("cut")).select("doc.*", "cut.*")
+    return joined.select("doc", cut(F.col(f"doc.{text}"), F.col("starts"), F.col("copy")).alias("cut")).select("doc.*", "cut.*")
