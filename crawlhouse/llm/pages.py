@@ -90,6 +90,8 @@ class BlockParser(HTMLParser):
 def blocks_of(html: str | None) -> list[tuple[tuple[str, ...], str, int]]:
     parser = BlockParser()
     parser.feed(html or "")
+    if parser.rawdata.startswith("<!--"):  # a comment that is never closed hides the rest
+        parser.rawdata = ""
     parser.close()
     parser.flush()
     return parser.blocks
