@@ -53,10 +53,15 @@ def value_type(x: Column) -> Column:
 
 
 def is_object_text(text: Column | str) -> Column:
-    """Cheap test that JSON text starts with an object (pair it with a successful
-    parse to know it is a JSON object)."""
+    """Whether JSON text is an object. Truncated text is none: its keys can't be listed."""
+    return F.json_object_keys(text).isNotNull()
+
+
+def is_json_text(text: Column | str) -> Column:
+    """Whether a text is one complete JSON value (repeated keys are allowed). It is read as
+    the first of two array elements, so nothing may be missing or follow."""
     c = F.col(text) if isinstance(text, str) else text
-    return c.rlike(r"^\s*\{")
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), c, F.lit(",0]"))) == 2, F.lit(False))
 
 
 def json_of(x: Column) -> Column:

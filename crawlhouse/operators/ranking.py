@@ -7,21 +7,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def dense_rank_desc(df: DataFrame, groups: Sequence[str], value: str, rank_col: str = "rank",
-                    partitions: int | None = None) -> DataFrame:
-    """Add the dense rank of ``value`` (largest first) within ``groups``.
+def dense_rank_desc(df: DataFrame, groups: Sequence[str], value: str, rank_col: str = "rank") -> DataFrame:
+    """Add the dense rank of a numeric ``value`` (largest first) within ``groups``.
 
-    The distinct (group, value) pairs are range-partitioned by (group, value
-    descending), so a large group spreads over several partitions whose order is
-    the rank order. Each partition ranks its own slice with a window over
-    (group, partition id); a table with one row per (group, partition) gives
-    every slice the count of values before it; rows are joined back to their
-    rank. NULL values get a NULL rank."""
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    distinct = df.where(F.col(value).isNotNull()).select(*groups, value).distinct()
-    ordered = distinct.repartitionByRange(n, *[F.col(g) for g in groups], F.col(value).desc())
-    sliced = ordered.withColumn("_slice", F.spark_partition_id())
+    The distinct values of a group are cut into slices by their order of magnitude, a
+    twelfth of a doubling wide, so a slice follows from the value alone and a large
+    group spreads over many tasks. Each slice is ranked by itself, and a table with one
+    row per (group, slice) gives the number of values above it. NULL values get a NULL
+    rank."""
+    magnitude = F.floor(12 * F.log2(1 + F.abs(F.col(value).cast("double"))))
+    sliced = df.where(F.col(value).isNotNull()).select(*groups, value).distinct().withColumn(
+        "_slice", F.when(F.col(value) < 0, magnitude).otherwise(-magnitude))
     local = sliced.withColumn("_local", F.row_number().over(
         Window.partitionBy(*groups, "_slice").orderBy(F.col(value).desc())))
     sizes = local.groupBy(*groups, "_slice").agg(F.count(F.lit(1)).alias("_n"))

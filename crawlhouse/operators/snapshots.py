@@ -20,7 +20,6 @@ from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T_
 
 from crawlhouse.functions import json as J
 from crawlhouse.functions import times
@@ -129,30 +128,18 @@ def parse_items(staging: DataFrame, fields: Iterable[str], keep: Iterable[str] =
     )
 
 
-_FIXED_WIDTH = (T_.LongType, T_.IntegerType, T_.DoubleType, T_.TimestampNTZType, T_.TimestampType,
-                T_.BooleanType, T_.DateType)
+def first_copies(items: DataFrame) -> DataFrame:
+    """One row per (file_path, payload fingerprint): the copy with the smallest stage_id, with all
+    its own values. NULL paths count as equal to each other. Only path and fingerprint are grouping
+    keys; copies are reduced in each task before the shuffle."""
+    keys = [c for c in ("file_path", *FINGERPRINT) if c in items.columns]
+    row = F.min_by(F.struct(*[c for c in items.columns if c not in keys]), "stage_id")
+    return items.groupBy(*keys).agg(row.alias("_row")).select(*keys, "_row.*").select(*items.columns)
 
 
 def dedupe(items: DataFrame) -> DataFrame:
-    """Keep one row per (file_path, payload): the copy with the smallest stage_id.
-    NULL paths count as equal to each other.
-
-    Copies of an item share the payload, hence every payload field, and the run
-    columns that come from the file name (device_id, fetched_at). Fixed-width
-    fields are carried as ``max`` aggregates and the rest as grouping keys, so the
-    plan is a hash aggregation with partial aggregation before the shuffle; and
-    because ids and counters are aggregate outputs, later filters on them stay
-    above the aggregation instead of being pushed under the payload read."""
-    fixed = {f.name for f in items.schema.fields
-             if isinstance(f.dataType, _FIXED_WIDTH) and f.name not in FINGERPRINT}
-    skip = {"stage_id", "processed", "run_id"}
-    keys = [c for c in items.columns if c not in skip and c not in fixed]
-    carried = [c for c in items.columns if c not in skip and c in fixed]
-    others = [c for c in ("processed", "run_id") if c in items.columns]
-    return items.groupBy(*keys).agg(
-        F.min("stage_id").alias("stage_id"), *[F.max(c).alias(c) for c in carried],
-        *[F.min_by(c, "stage_id").alias(c) for c in others]
-    ).drop(*FINGERPRINT)
+    """``first_copies`` without the fingerprint."""
+    return first_copies(items).drop(*FINGERPRINT)
 
 
 def snapshots(staging: DataFrame, fields: Iterable[str] = ("videoID",),

@@ -12,11 +12,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crawlhouse import session
 from crawlhouse.functions import times
 from crawlhouse.plans import audit
-from crawlhouse.sources import datasets
+from crawlhouse.sources import datasets, tables
 
 FAILED_STEP = "Scraper Crawl"
+FETCH_STEP = "Read Dataset"
 SAVE_STEP = "Save File"
 
 
@@ -62,17 +64,28 @@ def crawl_once(spark, registry: DataFrame, source: tuple[str, str], start_run: C
                notify: Callable[[dict], None] | None = None) -> DataFrame:
     """One scheduled cycle: ``start_run`` asks the scraper for posts and waits,
     returning the run record (run_id, dataset_id, device_id, status, started_at,
-    finished_at, item_count); items are read in parallel pages; the run file and
-    the audit row follow; ``notify`` receives the outcome."""
+    finished_at, item_count, and ``error`` if it failed); items are read in parallel pages,
+    each once; the run file and the audit row follow; ``notify`` receives the outcome.
+
+    Whatever step fails, the audit row is FAILED and names it and the error."""
+    schema = ("run_id string, dataset_id string, device_id string, status string, started_at timestamp_ntz, "
+              "finished_at timestamp_ntz, item_count bigint")
+    step = FAILED_STEP
     try:
         record = start_run()
-    except Exception as exc:  # the scraper call failed: log the failing step
-        record = {"run_id": None, "dataset_id": None, "device_id": "device-unknown", "status": "FAILED",
-                  "started_at": now, "finished_at": now, "item_count": 0, "error": str(exc)}
-    runs = spark.createDataFrame([record], "run_id string, dataset_id string, device_id string, status string, "
-                                           "started_at timestamp_ntz, finished_at timestamp_ntz, item_count bigint")
-    items = datasets.read_datasets(datasets.finished_runs(runs), fetch_page)
-    log = crawl_outcomes(runs, items, registry, source, now, landing_dir)
+        if record["status"] != "SUCCEEDED":
+            raise ValueError(record.get("error") or f"run ended with status {record['status']}")
+        runs = spark.createDataFrame([{k: v for k, v in record.items() if k != "error"}], schema)
+        step = FETCH_STEP
+        items = tables.materialize(datasets.read_datasets(datasets.finished_runs(runs), fetch_page),
+                                   session.fresh_dir(spark, "crawl-items"))
+        step = SAVE_STEP
+        log = crawl_outcomes(runs, items, registry, source, now, landing_dir)
+    except Exception as exc:  # the audit log and the notice are where a failed cycle is reported
+        runs = spark.createDataFrame([(None, None, "device-unknown", "FAILED", now, now, 0)], schema)
+        items = spark.createDataFrame([], datasets.ITEM_SCHEMA)
+        log = crawl_outcomes(runs, items, registry, source, now).withColumns(
+            {"file_name": F.lit(step), "error_message": F.lit(f"{type(exc).__name__}: {exc}"[:2000])})
     if notify is not None:
         notify(log.first().asDict())
     return log

@@ -48,7 +48,7 @@ def column_violations(staging: DataFrame) -> DataFrame:
     p = staging.select("*", J.parse("raw_json").alias("_v"))
     v = F.col("_v")
     reasons = [F.when(F.length(c) > n, F.lit(code)) for code, c, n in COLUMN_LIMITS]
-    reasons.append(F.when(F.col("raw_json").isNotNull() & v.isNull(), F.lit("raw_json_invalid")))
+    reasons.append(F.when(F.col("raw_json").isNotNull() & ~J.is_json_text("raw_json"), F.lit("raw_json_invalid")))
     reasons.append(F.when(F.length(J.json_string(v, "$.authorMeta.name")) > 255, F.lit("author_name_too_long")))
     for code, path in INT_COUNTERS:
         x = J.node(v, path)

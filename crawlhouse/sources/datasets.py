@@ -9,17 +9,18 @@ datasets exported to shared storage as JSON Lines.
 """
 from __future__ import annotations
 
-import glob
 import json
-import os
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crawlhouse.sources.landing import file_system
+
 PageFetcher = Callable[[str, int, int], list[str]]
 ITEM_SCHEMA = "run_id string, dataset_id string, pos bigint, item string"
 
@@ -31,18 +32,19 @@ def finished_runs(runs: DataFrame) -> DataFrame:
 
 
 def pages(manifest: DataFrame, page_size: int) -> DataFrame:
-    """One row per page (run_id, dataset_id, offset, limit) of each dataset."""
+    """One row per page (run_id, dataset_id, offset, limit, last) that the reported item count promises."""
     n_pages = F.greatest(F.ceil(F.coalesce(F.col("item_count"), F.lit(0)) / F.lit(page_size)), F.lit(1)).cast("int")
-    return manifest.select("run_id", "dataset_id", F.explode(F.sequence(F.lit(0), n_pages - 1)).alias("_page")).select(
+    numbered = manifest.withColumn("_last", n_pages - 1).withColumn("_page", F.explode(F.sequence(F.lit(0), F.col("_last"))))
+    return numbered.select(
         "run_id", "dataset_id", (F.col("_page") * page_size).cast("bigint").alias("offset"),
-        F.lit(page_size).cast("bigint").alias("limit"))
+        F.lit(page_size).cast("bigint").alias("limit"), (F.col("_page") == F.col("_last")).alias("last"))
 
 
 def read_datasets(manifest: DataFrame, fetch_page: PageFetcher, page_size: int = 1000,
                   partitions: int | None = None) -> DataFrame:
     """Every item of the manifest's datasets, tagged with run and dataset id and
-    its 0-based position. Page fetches run on executors; a page that comes back
-    short ends nothing early, since every page of the stated count is fetched."""
+    its 0-based position. Page fetches run on executors. The reported item count only
+    spreads the work: whoever reads the last promised page reads on until a page is empty."""
     p = pages(manifest, page_size)
     n = partitions or max(1, manifest.sparkSession.sparkContext.defaultParallelism)
     p = p.repartition(n, "dataset_id", "offset")
@@ -51,12 +53,15 @@ def read_datasets(manifest: DataFrame, fetch_page: PageFetcher, page_size: int =
         for batch in batches:
             cols = batch.to_pydict()
             out = {"run_id": [], "dataset_id": [], "pos": [], "item": []}
-            for run_id, ds, off, lim in zip(cols["run_id"], cols["dataset_id"], cols["offset"], cols["limit"]):
-                for i, item in enumerate(fetch_page(ds, off, lim)):
-                    out["run_id"].append(run_id)
-                    out["dataset_id"].append(ds)
-                    out["pos"].append(off + i)
-                    out["item"].append(item)
+            for run_id, ds, off, lim, last in zip(*(cols[c] for c in ("run_id", "dataset_id", "offset", "limit", "last"))):
+                while items := fetch_page(ds, off, lim):
+                    out["run_id"] += [run_id] * len(items)
+                    out["dataset_id"] += [ds] * len(items)
+                    out["pos"] += range(off, off + len(items))
+                    out["item"] += items
+                    if not last:
+                        break
+                    off += lim
             yield pa.RecordBatch.from_pydict(out, schema=pa.schema([
                 ("run_id", pa.string()), ("dataset_id", pa.string()), ("pos", pa.int64()), ("item", pa.string())]))
 
@@ -77,19 +82,24 @@ def http_page_fetcher(base_url: str, token: str | None = None, timeout: float =
 
 
 def folder_page_fetcher(folder: str) -> PageFetcher:
-    """Fetch pages from datasets exported as JSON Lines under
-    ``{folder}/dataset_id={id}/``, each line ``{"pos": n, "item": <json text>}``.
-    ``folder`` is a mounted shared folder (a ``file:`` URI or a plain path)."""
-    if folder.startswith("file:"):
-        folder = urllib.parse.urlparse(folder).path
+    """Fetch pages from datasets that ``export_pages`` has written to ``folder``, a shared path or
+    a URI. A page is a folder of its own, so each fetch reads only that page."""
 
     def fetch(dataset_id: str, offset: int, limit: int) -> list[str]:
+        files, root = file_system(folder)
+        page = f"{root}/dataset_id={urllib.parse.quote(dataset_id)}/offset={offset}"
+        found = files.get_file_info(fs.FileSelector(page, allow_not_found=True))
         rows = []
-        for path in glob.glob(os.path.join(folder, f"dataset_id={dataset_id}", "*.json")):
-            with open(path, encoding="utf-8") as fh:
-                for line in fh:
-                    rec = json.loads(line)
-                    if offset <= rec["pos"] < offset + limit:
-                        rows.append((rec["pos"], rec["item"]))
-        return [item for _, item in sorted(rows)]
+        for info in found:
+            if info.base_name.endswith(".json"):
+                with files.open_input_stream(info.path) as lines:
+                    rows += [json.loads(line) for line in lines.read().decode("utf-8").splitlines() if line]
+        return [row["item"] for row in sorted(rows, key=lambda row: row["pos"])][:limit]
     return fetch
+
+
+def export_pages(items: DataFrame, folder: str, page_size: int) -> None:
+    """Write datasets as pages of JSON Lines: ``items`` has dataset_id, pos (from 0) and item."""
+    offset = (F.floor(F.col("pos") / page_size) * page_size).cast("bigint")
+    items.select("dataset_id", offset.alias("offset"), "pos", "item").repartition("dataset_id", "offset").write.partitionBy(
+        "dataset_id", "offset").json(folder)

@@ -62,7 +62,7 @@ def test_distributed_dense_rank_matches_window(spark):
     rnd = random.Random(7)
     rows = [(d, a, rnd.choice([None, 0, 5, 5, 10, rnd.randint(0, 50)])) for d in range(3) for a in range(200)]
     df = spark.createDataFrame(rows, "day int, author int, plays long")
-    got = dense_rank_desc(df, ["day"], "plays", partitions=7)
+    got = dense_rank_desc(df, ["day"], "plays")
     w = Window.partitionBy("day").orderBy(F.col("plays").desc())
     want = df.where(F.col("plays").isNotNull()).withColumn("rank", F.dense_rank().over(w).cast("int"))
     want = want.unionByName(df.where(F.col("plays").isNull()).withColumn("rank", F.lit(None).cast("int")))

@@ -4,6 +4,7 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -251,11 +252,53 @@ def test_crawl_once_cycle(spark, tmp_path):
                            str(tmp_path / "landing"), dt.datetime(2026, 1, 1), seen.append).first()
     assert (log.status, log.total_record, log.id_config, log.file_name) == ("SUCCESS", 5, 1, "dev_run_01122025T000005Z.json")
     assert seen and seen[0]["status"] == "SUCCESS"
-    files = landing_src.read_landing(spark, str(tmp_path / "landing"), glob="*.txt")
-    assert [json.loads(r.item)["text"] for r in landing_src.read_runs(files, glob="*.txt").collect()] == ["é"] * 5
+    files = landing_src.read_landing(spark, str(tmp_path / "landing"))
+    assert [json.loads(r.item)["text"] for r in landing_src.read_runs(files).collect()] == ["é"] * 5
     failed = crawl.crawl_once(spark, reg, ("shortvid", "https://www.shortvid.example"), failing_run, fetch_page,
                               str(tmp_path / "landing2"), dt.datetime(2026, 1, 1)).first()
     assert (failed.status, failed.total_record, failed.file_name) == ("FAILED", 0, crawl.FAILED_STEP)
+    assert failed.error_message == "RuntimeError: scraper unavailable"
+    lost = crawl.crawl_once(spark, reg, ("shortvid", "https://www.shortvid.example"), start_run, lambda *page: 1 / 0,
+                            str(tmp_path / "landing3"), dt.datetime(2026, 1, 1), seen.append).first()
+    assert (lost.status, lost.file_name, seen[-1]["status"]) == ("FAILED", crawl.FETCH_STEP, "FAILED")
+    assert "ZeroDivisionError" in lost.error_message
+
+
+def test_datasets_are_read_to_their_end(spark, tmp_path):
+    from crawlhouse.sources import datasets
+    # made-up datasets whose reported item counts are too small or missing
+    runs = spark.createDataFrame([("r1", "d1", 2), ("r2", "d2", None), ("r3", "d3", 120), ("r4", "none", 60)],
+                                 "run_id string, dataset_id string, item_count bigint")
+    items = spark.range(120).selectExpr("id AS pos", "concat('{\"n\": ', id, '}') AS item").crossJoin(
+        spark.createDataFrame([("d1",), ("d2",), ("d3",)], "dataset_id string"))
+    datasets.export_pages(items, str(tmp_path / "pages"), 50)
+    got = datasets.read_datasets(runs, datasets.folder_page_fetcher(str(tmp_path / "pages")), page_size=50).collect()
+    assert sorted((r.run_id, r.pos, r.item) for r in got) == sorted(
+        (run, i, f'{{"n": {i}}}') for run in ("r1", "r2", "r3") for i in range(120))
+
+
+def test_copies_take_the_values_of_their_first_row(spark):
+    from crawlhouse.operators.snapshots import snapshots
+    payload = json.dumps({"id": "7000000000000000100"})
+    rows = [(3, "late", T0 + dt.timedelta(days=2), None, payload, None, False), (1, "first", T0, None, payload, None, False),
+            (2, None, T0 + dt.timedelta(days=1), None, payload, None, False)]
+    assert [(r.stage_id, r.device_id, r.fetched_at) for r in snapshots(spark.createDataFrame(rows, CRAWL_SCHEMA)).collect()] == [
+        (1, "first", T0)]
+
+
+def test_lookalikes_of_json(spark):
+    from crawlhouse.functions import json as J
+    from crawlhouse.functions import numbers
+    cases = {'{"a": 1}': (True, True), '{"a": 1, "a": 2}': (True, True), '{"a": "b': (False, False),
+             '{"a": 1} xx': (True, False), "[1]": (False, True), "1]": (False, False), "": (False, False), "1, 2": (False, False)}
+    df = spark.createDataFrame([(t,) for t in cases], "t string")
+    got = {r.t: (r.o, r.j) for r in df.select("t", J.is_object_text("t").alias("o"), J.is_json_text("t").alias("j")).collect()}
+    assert {t: got[t][1] for t in cases} == {t: j for t, (_, j) in cases.items()}
+    assert not got['{"a": "b'][0] and got['{"a": 1}'][0] and not got["[1]"][0]
+    texts = ["12", "12.0", '"12"', "18446744073709551615", "1e3", "-1"]
+    value, ok = numbers.unsigned_parse(J.parse(F.col("t")))
+    parsed = {r.t: r.ok for r in spark.createDataFrame([(t,) for t in texts], "t string").select("t", ok.alias("ok")).collect()}
+    assert parsed == dict(zip(texts, [True, False, True, True, False, False]))
 
 
 def test_late_files_with_small_blocks_match_brute_force(spark):
