@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crawlhouse.llm.words import values
+
 UNDETERMINED = "und"
 DIMENSIONS = 4096
 NOT_LETTERS = re.compile(r"[\W\d_]+")
@@ -82,7 +84,7 @@ def fit_languages(labelled: DataFrame, rows_per_language: int = 800, centroids:
 
     @F.arrow_udf("binary")
     def counted(texts: pa.Array) -> pa.Array:
-        rows = (ngram_counts(t) for t in texts.to_pylist())
+        rows = (ngram_counts(t) for t in values(texts))
         return pa.array([None if r is None else np.minimum(r, 65535).astype(np.uint16).tobytes() for r in rows],
                         pa.binary())
 
@@ -112,7 +114,7 @@ def language_of(text: Column, model: LanguageModel) -> Column:
 
     @F.arrow_udf(kind)
     def predicted(texts: pa.Array) -> pa.Array:
-        found = [model.predict(t) for t in texts.to_pylist()]
+        found = [model.predict(t) for t in values(texts)]
         lang, score, accepted = zip(*found) if found else ((), (), ())
         return pa.StructArray.from_arrays(
             [pa.array(lang, pa.string()), pa.array(score, pa.float64()), pa.array(accepted, pa.bool_())],

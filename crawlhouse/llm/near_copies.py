@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crawlhouse import session
-from crawlhouse.llm.words import mixed, sequence_hashes, word_hashes, word_spans
+from crawlhouse.llm.words import mixed, sequence_hashes, values, word_hashes, word_spans
 from crawlhouse.operators.graph import connected_components
 from crawlhouse.sources import tables
 
@@ -70,7 +70,7 @@ def shingle_weights(docs: DataFrame, text: str, shingle: int) -> np.ndarray:
     return (np.log((1 + total[SLOTS]) / (1 + np.minimum(total[:SLOTS], total[SLOTS]))) + 1) ** DAMPING
 
 
-@lru_cache(2)
+@lru_cache(1)
 def _samplers(weights: bytes, seed: int = 7) -> np.ndarray:
     """ln a of Ioffe's consistent weighted sampling for each slot and hash. As an element has the
     same weight in all documents, its draws are made once; the least one samples a document."""
@@ -88,9 +88,9 @@ def samples(found: np.ndarray, weights: bytes) -> np.ndarray:
     draws, best = _samplers(weights), None
     for start in range(0, len(found), 2048):
         part = found[start:start + 2048]
-        values = draws[part >> np.uint32(16)]
-        at = values.argmin(axis=0)
-        least = values[at, np.arange(values.shape[1])]
+        drawn = draws[part >> np.uint32(16)]
+        at = drawn.argmin(axis=0)
+        least = drawn[at, np.arange(drawn.shape[1])]
         best = (least, part[at]) if best is None else (
             np.minimum(best[0], least), np.where(least < best[0], part[at], best[1]))
     return best[1]
@@ -174,7 +174,7 @@ def near_copy_classes(docs: DataFrame, threshold: float = 0.8, shingle: int = 5,
 
     @F.arrow_udf("struct<bands:array<bigint>,samples:binary>")
     def signature(texts: pa.Array) -> pa.Array:
-        found = (elements(t, shingle) for t in texts.to_pylist())
+        found = (elements(t, shingle) for t in values(texts))
         drawn = [samples(f, raw) if len(f) else None for f in found]
         return pa.StructArray.from_arrays(
             [pa.array([None if d is None else band_keys(d) for d in drawn], pa.list_(pa.int64())),
@@ -183,7 +183,7 @@ def near_copy_classes(docs: DataFrame, threshold: float = 0.8, shingle: int = 5,
 
     @F.arrow_udf("binary")
     def element_sets(texts: pa.Array) -> pa.Array:
-        return pa.array([elements(t, shingle).tobytes() for t in texts.to_pylist()], pa.binary())
+        return pa.array([elements(t, shingle).tobytes() for t in values(texts)], pa.binary())
 
     signed = keep(docs.select("id", F.coalesce(F.md5("text"), F.concat(F.lit("null "), "id")).alias("content"),
                               signature(F.col("text")).alias("signature")), "near-copy-signatures")

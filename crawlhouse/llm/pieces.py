@@ -6,13 +6,16 @@ import re
 from dataclasses import dataclass, field
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crawlhouse.llm.words import values
+
 SPACE = "▁"
-CACHED_WORDS = 400_000
+CACHED_WORDS = 100_000
 UNKNOWN_PENALTY = 10.0
 
 
@@ -188,7 +191,8 @@ def encoded(text: Column, vocabulary: Vocabulary) -> Column:
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         coder = _coder(vocabulary)
-        return pa.array([None if t is None else coder.encode(t) for t in texts.to_pylist()], pa.list_(pa.int32()))
+        coded = (None if t is None else np.array(coder.encode(t), np.int32) for t in values(texts))
+        return pa.array(coded, pa.list_(pa.int32()))
 
     return encode(text)
 
@@ -200,7 +204,7 @@ def decoded(ids: Column, vocabulary: Vocabulary) -> Column:
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
         coder = _coder(vocabulary)
-        return pa.array([None if i is None else coder.decode(i) for i in lists.to_pylist()], pa.string())
+        return pa.array([None if i is None else coder.decode(i) for i in values(lists)], pa.string())
 
     return decode(ids)
 

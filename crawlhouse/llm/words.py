@@ -1,6 +1,8 @@
 """Hashes of words and word sequences, computed for a whole text at once."""
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
 #: Odd multipliers, one per independent hash.
@@ -39,6 +41,12 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
+def values(column, size: int = 256) -> Iterator:
+    """The Python values of an Arrow column, made a few rows at a time: texts may be long."""
+    for start in range(0, len(column), size):
+        yield from column.slice(start, size).to_pylist()
+
+
 def word_spans(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends of the words, which white space (space, tab to carriage return) parts."""
     white = np.empty(len(text) + 2, bool)
