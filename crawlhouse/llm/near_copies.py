@@ -23,8 +23,10 @@ SLOTS = 1 << 16
 DAMPING = 0.1
 #: Two texts of similarity 0.8 share a band with probability 0.998, of 0.5 with 0.28.
 BANDS, ROWS = 21, 6
+#: Samples of a text: those in bands, and as many again for a sharper estimate of similarity.
+SAMPLES = 2 * BANDS * ROWS
 #: Members of a bucket that one task compares with as many others, and the share of samples in which likely pairs agree.
-COMPARED, LIKELY = 2_000, 0.66
+COMPARED, LIKELY = 2_000, 0.7
 #: So many remaining pairs are compared at once, without looking for short cuts.
 FEW_PAIRS = 100_000
 
@@ -76,7 +78,7 @@ def _samplers(weights: bytes, seed: int = 7) -> np.ndarray:
     same weight in all documents, its draws are made once; the least one samples a document."""
     rng, parts = np.random.default_rng(seed), []
     for weight in np.split(np.log(np.frombuffer(weights, np.float64)).astype(np.float32)[:, None], 16):
-        size = (len(weight), BANDS * ROWS)
+        size = (len(weight), SAMPLES)
         r, c = rng.standard_gamma(2, size, np.float32), rng.standard_gamma(2, size, np.float32)
         beta = rng.random(size, np.float32)
         parts.append(np.log(c) - r * (np.floor(weight / r + beta) - beta) - r)
@@ -97,9 +99,9 @@ def samples(found: np.ndarray, weights: bytes) -> np.ndarray:
 
 
 def band_keys(sampled: np.ndarray) -> np.ndarray:
-    """Samples hashed in bands."""
+    """The first samples hashed in bands."""
     keys = np.arange(BANDS, dtype=np.uint64)
-    for column in sampled.reshape(BANDS, ROWS).T:
+    for column in sampled[:BANDS * ROWS].reshape(BANDS, ROWS).T:
         keys = mixed(keys * np.uint64(31) + column + np.uint64(1))
     return keys.view(np.int64)
 
@@ -107,7 +109,7 @@ def band_keys(sampled: np.ndarray) -> np.ndarray:
 def _likely_pairs(placed: DataFrame, sampled: DataFrame) -> DataFrame:
     """The pairs (``a``, ``b``) of texts from different classes that share a bucket and agree in most
     samples. Only these leave the tasks, each of which compares two blocks of a bucket. A pair
-    of similarity 0.8 agrees in too few samples once in some 30,000 times."""
+    of similarity 0.8 agrees in too few samples once in some 12,000 times."""
     sizes = placed.groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / COMPARED).cast("int").alias("blocks"))
     rows = placed.join(sizes, "bucket").join(sampled, "id").withColumn(
         "block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")).withColumn(
