@@ -252,12 +252,12 @@ def source_register_job(spark: SparkSession, root: str, wanted: list[tuple[str,
     rows = [(n, u, i) for i, (n, u) in enumerate(wanted or DEFAULT_WANTED)]
     w = spark.createDataFrame(rows, "source_name string, source_url string, _pos long")
     out_dir = out_dir or session.fresh_dir(spark, "source_registry")
-    result = tables.materialize(register_sources(registry, w), f"{out_dir}/resolved").orderBy("_pos").drop("_pos")
-    added = result.where("created").groupBy("id_config").agg(
-        F.first("source_name").alias("source_name"), F.first("source_url").alias("source_url")).select(
+    result = tables.materialize(register_sources(registry, w), f"{out_dir}/resolved")
+    added = result.where("created").groupBy("id_config").agg(  # spelt as where it appeared first
+        F.min_by("source_name", "_pos").alias("source_name"), F.min_by("source_url", "_pos").alias("source_url")).select(
         F.col("id_config").cast("bigint"), "source_name", "source_url", F.lit(True).alias("is_active"))
     tables.write(registry.unionByName(added, allowMissingColumns=True), f"{out_dir}/registry")
-    return result
+    return result.orderBy("_pos").drop("_pos")
 
 
 def registry_dedupe_job(spark: SparkSession, root: str) -> DataFrame:

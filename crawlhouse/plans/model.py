@@ -4,7 +4,7 @@ A multinomial naive Bayes model written as Spark aggregations: a creator's
 document is the bag of caption words and hashtags of its videos' latest
 snapshots, kept as (creator, token, count) rows, so no creator's text is ever
 gathered in one place. Training sums counts per (category, token); scoring joins
-creator tokens with the model's log-probabilities and adds them up per
+creator tokens with the (category, token) pairs seen in training and adds them up per
 (creator, category).
 """
 from __future__ import annotations
@@ -18,7 +18,6 @@ from crawlhouse.sources import tables
 
 WORD = r"[\p{L}\p{N}_]+"
 SMOOTHING = 1.0
-MAX_CATEGORIES = 1000  # the category list is broadcast; labels are a short closed vocabulary
 
 
 def creator_tokens(snap: DataFrame) -> DataFrame:
@@ -33,8 +32,9 @@ def creator_tokens(snap: DataFrame) -> DataFrame:
 
 def train(tokens: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Fit the model on labelled creators. ``labels`` has (authorID, category).
-    Returns (log-likelihoods (token, category, logp), log-priors (category,
-    logprior))."""
+    Returns the pairs seen in training as (token, category, gain), by which a token is likelier
+    than one that its category never showed, and (category, logprior, unseen), ``unseen``
+    being the log-likelihood of such a token."""
     lab = tokens.join(labels, "authorID")
     counts = lab.groupBy("category", "token").agg(F.sum("n").alias("c"))
     totals = counts.groupBy("category").agg(F.sum("c").alias("total"))
@@ -42,26 +42,25 @@ def train(tokens: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame]:
     v = vocab.agg(F.count(F.lit(1)).alias("V"))
     docs = labels.join(tokens.select("authorID").distinct(), "authorID").groupBy("category").agg(
         F.count(F.lit(1)).alias("docs"))
-    n_cat = docs.count()
-    if n_cat > MAX_CATEGORIES:
-        raise ValueError(f"{n_cat} categories; the model expects a short label list")
-    cats = F.broadcast(docs.join(totals, "category").crossJoin(v))
-    grid = vocab.crossJoin(cats).join(counts, ["category", "token"], "left")
-    logp = grid.select("token", "category", F.log(
-        (F.coalesce("c", F.lit(0)) + SMOOTHING) / (F.col("total") + SMOOTHING * F.col("V"))).alias("logp"))
+    gains = counts.select("token", "category", F.log((F.col("c") + SMOOTHING) / SMOOTHING).alias("gain"))
     all_docs = docs.agg(F.sum("docs").alias("_all"))
-    priors = docs.crossJoin(all_docs).select("category", F.log(F.col("docs") / F.col("_all")).alias("logprior"))
-    return logp, priors
+    priors = docs.join(totals, "category").crossJoin(v).crossJoin(all_docs).select(
+        "category", F.log(F.col("docs") / F.col("_all")).alias("logprior"),
+        F.log(SMOOTHING / (F.col("total") + SMOOTHING * F.col("V"))).alias("unseen"))
+    return gains, priors
 
 
-def predict(tokens: DataFrame, logp: DataFrame, priors: DataFrame) -> DataFrame:
+def predict(tokens: DataFrame, gains: DataFrame, priors: DataFrame) -> DataFrame:
     """(authorID, category, confidence) for every creator in ``tokens``: the most
-    likely category and its posterior probability."""
-    scored = tokens.join(logp, "token").groupBy("authorID", "category").agg(
-        F.sum(F.col("n") * F.col("logp")).alias("_ll"))
-    authors = tokens.select("authorID").distinct()
-    full = authors.crossJoin(F.broadcast(priors)).join(scored, ["authorID", "category"], "left").select(
-        "authorID", "category", (F.col("logprior") + F.coalesce("_ll", F.lit(0.0))).alias("score"))
+    likely category and its posterior probability. Tokens that training never met don't count."""
+    scored = tokens.join(gains, "token").groupBy("authorID", "category").agg(
+        F.sum(F.col("n") * F.col("gain")).alias("_gain"))
+    known = gains.select("token", F.lit(True).alias("_known")).distinct()
+    authors = tokens.join(known, "token", "left").groupBy("authorID").agg(
+        F.sum(F.when(F.col("_known"), F.col("n")).otherwise(0)).alias("_tokens"))
+    full = authors.crossJoin(priors).join(scored, ["authorID", "category"], "left").select(
+        "authorID", "category", (F.col("logprior") + F.col("_tokens") * F.col("unseen")
+                                 + F.coalesce("_gain", F.lit(0.0))).alias("score"))
     best = full.groupBy("authorID").agg(
         F.max("score").alias("_max"), F.max_by("category", F.struct("score", F.col("category"))).alias("category"))
     norm = full.join(best.select("authorID", "_max"), "authorID").groupBy("authorID").agg(
@@ -73,11 +72,11 @@ def category_predictions(snap: DataFrame, categories: DataFrame) -> DataFrame:
     """Train on all labelled creators; predict every unlabelled crawled creator."""
     tokens = creator_tokens(snap)
     labels = current_labels(categories).select(F.col("author_id").alias("authorID"), "category")
-    logp, priors = train(tokens, labels)
+    gains, priors = train(tokens, labels)
     crawled = snap.where(F.col("authorID").isNotNull()).select("authorID").distinct()
     unlabelled = crawled.join(labels, "authorID", "left_anti")
     todo = tokens.join(unlabelled, "authorID", "left_semi")
-    pred = predict(todo, logp, priors)
+    pred = predict(todo, gains, priors)
     # creators without any token fall back to the prior
     top_prior = priors.orderBy(F.col("logprior").desc(), "category").limit(1).select(
         F.col("category").alias("_pc"), F.exp("logprior").alias("_pp"))
@@ -94,8 +93,8 @@ def holdout_accuracy(snap: DataFrame, categories: DataFrame) -> DataFrame:
     labels = labels.join(tokens.select("authorID").distinct(), "authorID")
     odd = labels.where(F.col("authorID") % 2 == 1)
     even = labels.where(F.col("authorID") % 2 == 0)
-    logp, priors = train(tokens, odd)
-    pred = predict(tokens.join(even.select("authorID"), "authorID", "left_semi"), logp, priors)
+    gains, priors = train(tokens, odd)
+    pred = predict(tokens.join(even.select("authorID"), "authorID", "left_semi"), gains, priors)
     scored = even.join(pred.select("authorID", F.col("category").alias("_pred")), "authorID", "left")
     acc = scored.agg(F.avg((F.col("_pred") == F.col("category")).cast("double")).alias("accuracy"),
                      F.count(F.lit(1)).alias("test_creators"))

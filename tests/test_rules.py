@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from crawlhouse.operators.snapshots import COUNTERS, snapshots
 from crawlhouse.operators.upsert import upsert
-from crawlhouse.plans import analytics, audit, feed, landing, quality, warehouse
+from crawlhouse.plans import analytics, audit, creators, feed, landing, quality, warehouse
 from crawlhouse.sources import landing as landing_src
 
 FEED_SCHEMA = "feed_id long, device_id string, fetched_at timestamp_ntz, file_path string, processed boolean, raw_json string"
@@ -325,3 +325,20 @@ def test_late_files_with_small_blocks_match_brute_force(spark):
         if n:
             want[p] = n
     assert got == want
+
+
+def test_creator_growth_carries_values_forward(spark):
+    def row(stage, month, video, fans, plays):
+        own = {"id": "7000000000000000001", "name": "a", "fans": fans}
+        return (stage, "d", dt.datetime(2025, month, 5), None, item(video, plays=plays, authorMeta=own), f"/f{stage}", False)
+
+    rows = [row(1, 9, "1", None, None), row(2, 10, "1", 100, 10), row(3, 10, "2", 110, 5), row(4, 12, "1", None, 30),
+            row(5, 12, "3", None, 7)]
+    snap = snapshots(crawl_rows(spark, rows), ["authorID", "fans", "playCount"])
+    got = [tuple(r)[1:] for r in creators.creator_growth_monthly(snap).orderBy("month").collect()]
+    # Video 2 isn't met in December but keeps its plays; video 3 is new and adds no growth.
+    assert got == [(dt.date(2025, 9, 1), None, None, None, None), (dt.date(2025, 10, 1), 110, None, 15, None),
+                   (dt.date(2025, 12, 1), 110, 0, 42, 20)]
+    weekly = [tuple(r)[1:] for r in creators.creator_reach_weekly(snap).orderBy("week_start").collect()]
+    assert weekly == [(dt.date(2025, 9, 1), 1, None, None), (dt.date(2025, 9, 29), 2, 110, None),
+                      (dt.date(2025, 12, 1), 2, 110, 20)]
