@@ -36,9 +36,12 @@ def _small_star(e: DataFrame) -> DataFrame:
     return spokes.unionByName(least.withColumnRenamed("m", "v")).distinct()
 
 
-def _fingerprint(e: DataFrame) -> tuple:
-    """Number of edges and a checksum that their order doesn't change."""
-    return tuple(e.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first())
+def _are_stars(e: DataFrame) -> bool:
+    """Whether every greater node has a single edge, to a node that is itself no greater one."""
+    ends = e.select(F.explode(F.array(F.struct(F.col("u").alias("node"), F.lit(1).alias("greater")),
+                                      F.struct(F.col("v").alias("node"), F.lit(0).alias("greater")))).alias("end"))
+    nodes = ends.groupBy("end.node").agg(F.sum("end.greater").alias("up"), F.min("end.greater").alias("least"))
+    return not nodes.agg(F.max(F.col("up") > F.col("least"))).first()[0]
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
@@ -46,20 +49,16 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
 
     ``nodes`` has column ``id``; ``edges`` has ``src`` and ``dst`` (direction is
     ignored). Alternates large-star and small-star rounds (Kiveris et al., 2014)
-    until the edge set no longer changes; the result is a star per component
-    around its smallest id. Isolated nodes label themselves. Raises ``NotConverged``
-    rather than return an unfinished labelling."""
+    until the edges are a star per component around its smallest id. Isolated nodes
+    label themselves. Raises ``NotConverged`` rather than return an unfinished labelling."""
     e = _checkpoint(edges.where("src <> dst").select(
         F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v")).distinct())
-    before = _fingerprint(e)
-    for _ in range(max_rounds):
+    left = max_rounds
+    while not _are_stars(e):
+        if not left:
+            raise NotConverged(f"components still changed after {max_rounds} rounds")
+        left -= 1
         e = _checkpoint(_small_star(_large_star(e)))
-        after = _fingerprint(e)
-        if after == before:
-            break
-        before = after
-    else:
-        raise NotConverged(f"components still changed after {max_rounds} rounds")
     return nodes.select("id").distinct().join(e.select(F.col("u").alias("id"), F.col("v").alias("component")), "id", "left").select(
         "id", F.coalesce("component", "id").alias("component"))
 
