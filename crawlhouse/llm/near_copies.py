@@ -198,7 +198,7 @@ def near_copy_classes(docs: DataFrame, threshold: float = 0.8, shingle: int = 5,
         "id", element_sets(F.col("text")).alias("elements")), "near-copy-sets")
     ids = buckets.select("id").distinct()
 
-    links, before, classes = None, float("inf"), ids.withColumn("component", F.col("id"))
+    before, classes = float("inf"), ids.withColumn("component", F.col("id"))
     for attempt in itertools.count():
         placed = keep(buckets.join(classes, "id"), "near-copy-placed")
         sizes = placed.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("bucket").agg(
@@ -222,9 +222,8 @@ def near_copy_classes(docs: DataFrame, threshold: float = 0.8, shingle: int = 5,
                 F.col("id").alias("a"), F.col("centre.id").alias("b"))
         pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         found = keep(_verified(pairs, sets, weights, threshold), "near-copy-links")
-        links = found if links is None else links.unionByName(found)
-        classes = keep(connected_components(ids, links.select(F.col("a").alias("src"), F.col("b").alias("dst"))),
-                       "near-copy-classes")
+        links = found.toDF("src", "dst").unionByName(classes.toDF("src", "dst"))
+        classes = keep(connected_components(ids, links), "near-copy-classes")
         if last:
             break
     named = texts.select("content", "text_id").join(classes.withColumnRenamed("id", "text_id"), "text_id", "left").select(
