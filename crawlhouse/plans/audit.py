@@ -193,45 +193,31 @@ STAGE_BLOCK = 1_000_000  # stage ids per block when scanning files in staging or
 
 
 def late_file_report(staging: DataFrame, stage_block: int = STAGE_BLOCK) -> DataFrame:
-    """Run files staged after a newer file of the same device.
-
-    Works on the file table (one row per file). A file is late when the smallest
-    first_stage_id among the device's later-fetched files is below its own. That
-    suffix minimum is computed per (device, day) and then over one summary row per
-    (device, day); the newest fetch among files staged before a file is computed
-    per (device, block of stage ids) and then over block summaries, so no task
-    holds all files of one device. The count of newer-but-earlier-staged files
-    comes from a band join: such a file was fetched after the late file and no
-    later than that newest fetch, so each late file only meets the files of the
-    days in that band."""
+    """Files staged after newer files of the same device, and how many those are.
+
+    Of two fetch times, the newer one has a 1 in the highest binary digit in which they
+    differ. So each file is put into one group per digit, with the files of its device whose
+    higher digits are the same. Where it has a 0, the files staged before it that have a 1
+    are newer ones, and each newer one is met in a single group. This needs running counts only,
+    no pairs of files; they are taken within blocks of stage ids and then over the blocks."""
     files = staging.where(F.col("file_path").isNotNull()).groupBy("file_path").agg(
         F.min("device_id").alias("device_id"), F.min("fetched_at").alias("fetched_at"),
-        F.min("stage_id").alias("first_stage_id"))
+        F.min("stage_id").alias("first_stage_id")).dropna()
     files = files.withColumn("_t", F.timestamp_diff("MICROSECOND", F.expr(times.EPOCH_NTZ), F.col("fetched_at"))).withColumn(
-        "_day", F.to_date("fetched_at")).withColumn("_block", F.floor(F.col("first_stage_id") / stage_block))
-    # smallest first_stage_id among later-fetched files: within the day, then over later days
-    in_day = Window.partitionBy("device_id", "_day").orderBy("_t").rangeBetween(1, Window.unboundedFollowing)
-    days = files.groupBy("device_id", "_day").agg(F.min("first_stage_id").alias("_day_min"))
-    later_days = Window.partitionBy("device_id").orderBy("_day").rowsBetween(1, Window.unboundedFollowing)
-    days = days.withColumn("_later_days_min", F.min("_day_min").over(later_days)).drop("_day_min")
-    # newest fetch among files staged earlier: within the block, then over earlier blocks
-    in_block = Window.partitionBy("device_id", "_block").orderBy("first_stage_id").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = files.groupBy("device_id", "_block").agg(F.max("fetched_at").alias("_block_max"))
-    earlier_blocks = Window.partitionBy("device_id").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn("_earlier_blocks_max", F.max("_block_max").over(earlier_blocks)).drop("_block_max")
-    f = (files.withColumn("_in_day_min", F.min("first_stage_id").over(in_day))
-         .withColumn("_in_block_max", F.max("fetched_at").over(in_block))
-         .join(days, ["device_id", "_day"]).join(blocks, ["device_id", "_block"]))
-    f = f.withColumn("_later_min", F.least("_in_day_min", "_later_days_min")).withColumn(
-        "_reach", F.greatest("_in_block_max", "_earlier_blocks_max"))
-    late = f.where(F.col("_later_min") < F.col("first_stage_id"))
-    band = late.select("file_path", "device_id", "fetched_at", "first_stage_id",
-                       F.explode(F.sequence(F.to_date("fetched_at"), F.to_date("_reach"))).alias("_day"))
-    others = files.select("device_id", F.col("fetched_at").alias("_g_t"), F.col("first_stage_id").alias("_g_s"), "_day")
-    pairs = band.join(others, ["device_id", "_day"]).where(
-        (F.col("_g_t") > F.col("fetched_at")) & (F.col("_g_s") < F.col("first_stage_id")))
-    return pairs.groupBy("file_path", "device_id", "fetched_at", "first_stage_id").agg(
-        F.count(F.lit(1)).alias("newer_files_before"))
+        "_block", F.floor(F.col("first_stage_id") / stage_block))
+    span = files.agg(F.min("_t").alias("_start"), F.length(F.bin(F.max("_t") - F.min("_t"))).alias("_digits"))
+    placed = files.crossJoin(F.broadcast(span)).withColumn("_t", F.col("_t") - F.col("_start")).withColumn(
+        "_digit", F.explode(F.expr("sequence(0, _digits - 1)"))).withColumn(
+        "_higher", F.expr("shiftright(_t, _digit + 1)")).withColumn("_one", F.expr("shiftright(_t, _digit) & 1"))
+    group = ["device_id", "_digit", "_higher"]
+    in_block = Window.partitionBy(*group, "_block").orderBy("first_stage_id").rangeBetween(Window.unboundedPreceding, -1)
+    earlier_blocks = Window.partitionBy(*group).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = placed.groupBy(*group, "_block").agg(F.sum("_one").alias("_ones")).withColumn(
+        "_before", F.coalesce(F.sum("_ones").over(earlier_blocks), F.lit(0))).drop("_ones")
+    counted = placed.withColumn("_in_block", F.coalesce(F.sum("_one").over(in_block), F.lit(0))).where("_one = 0").join(
+        blocks, [*group, "_block"])
+    return counted.groupBy("file_path", "device_id", "fetched_at", "first_stage_id").agg(
+        F.sum(F.col("_in_block") + F.col("_before")).alias("newer_files_before")).where("newer_files_before > 0")
 
 
 # Jobs over the stored tables -------------------------------------------------
