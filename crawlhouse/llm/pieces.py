@@ -1,6 +1,8 @@
-"""SentencePiece encoding and decoding by an automaton-driven Viterbi search."""
+"""SentencePiece encoding and decoding by an automaton-driven search for the path that the model stands for:
+the best sum of scores in a unigram model, what merging by rank leaves in a BPE model."""
 from __future__ import annotations
 
+import itertools
 import os
 import re
 from dataclasses import dataclass, field
@@ -11,11 +13,13 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from sentencepiece import sentencepiece_model_pb2
 
 from crawlhouse.llm.words import values
 
 SPACE = "▁"
 CACHED_WORDS = 100_000
+CACHED_PAIRS = 500_000
 UNKNOWN_PENALTY = 10.0
 
 
@@ -29,20 +33,24 @@ class Vocabulary:
     plain: list[bool]
     byte_ids: dict[int, int]
     unknown_id: int
+    by_rank: bool = False  # a BPE model, whose scores are the ranks of merges
     name: str = field(default="", compare=False)
 
 
 def load_vocabulary(path: str | None = None) -> Vocabulary:
-    """Read a SentencePiece model file; by default the one in ``TOKENIZER_DIR``."""
+    """Read a SentencePiece model file of type unigram or BPE; by default the one in ``TOKENIZER_DIR``."""
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     model = sentencepiece.SentencePieceProcessor(model_file=path)
+    kind = sentencepiece_model_pb2.ModelProto.FromString(model.serialized_model_proto()).trainer_spec
+    if kind.model_type not in (kind.UNIGRAM, kind.BPE):
+        raise ValueError(f"{path} is neither a unigram nor a BPE model")
     ids = range(model.get_piece_size())
     special = [model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i) for i in ids]
     return Vocabulary(
         pieces=[model.id_to_piece(i) for i in ids], scores=[model.get_score(i) for i in ids],
         plain=[not s for s in special],
         byte_ids={int(model.id_to_piece(i)[1:-1], 16): i for i in ids if model.is_byte(i)},
-        unknown_id=model.unk_id(), name=path)
+        unknown_id=model.unk_id(), by_rank=kind.model_type == kind.BPE, name=path)
 
 
 class PieceCoder:
@@ -53,14 +61,20 @@ class PieceCoder:
         self.automaton = ahocorasick.Automaton()
         plain = [(p, i) for i, p in enumerate(vocabulary.pieces) if vocabulary.plain[i]]
         for piece, i in plain:
-            self.automaton.add_word(piece, (i, len(piece), vocabulary.scores[i]))
+            if not vocabulary.by_rank:
+                self.automaton.add_word(piece, (i, len(piece), vocabulary.scores[i]))
+            elif len(piece) > 1:
+                self.automaton.add_word(piece, piece)
         self.automaton.make_automaton()
         self.unknown_score = min(vocabulary.scores[i] for _, i in plain) - UNKNOWN_PENALTY
         # Where no piece runs from a word into the next one's space mark, the best
         # path of a text is that of its words, each of which is searched once.
         self.by_word = not any(re.search(f"[^{SPACE}]{SPACE}", p) for p, _ in plain)
         self.characters = frozenset(p for p, _ in plain if len(p) == 1)
-        self.words: dict[str, list[int]] = {}
+        self.words: dict[str, tuple[int, ...]] = {}
+        self.plain_ids = dict(plain)
+        self.ranks = {p: vocabulary.scores[i] for p, i in plain}
+        self.pairs: dict[tuple[str, str], bool] = {}
         special = [i for i, is_plain in enumerate(vocabulary.plain) if not is_plain]
         self.bytes_of = {i: bytes([b]) for b, i in vocabulary.byte_ids.items()}
         self.special = frozenset(special)
@@ -72,6 +86,8 @@ class PieceCoder:
         the best score of its end. A character without a piece of its own may also
         pass as unknown."""
         n = len(text)
+        if self.vocabulary.by_rank:
+            return self._merged_path(text)
         if self.characters.issuperset(text):
             return self._known_path(text)
         best = [0.0] + [float("-inf")] * n
@@ -114,6 +130,52 @@ class PieceCoder:
         path.reverse()
         return path
 
+    def _merged_path(self, text: str) -> list[int]:
+        """What is left of the characters of ``text`` when the neighbours that form the piece
+        of the best rank are merged until none do.
+
+        The start of a text is merged as if it stood alone up to each piece's end, and pieces are the
+        result exactly if each two neighbours are that of their own text. So one piece only
+        can end at a position: the one that stays apart from the piece before it."""
+        last, known = ["", *text], self.pairs.get
+        for at, piece in self.automaton.iter(text) if len(text) > 1 else ():
+            if len(last[at + 1]) == 1:
+                before = last[at + 1 - len(piece)]
+                apart = known((before, piece))
+                if apart or apart is None and self._stay_apart(before, piece):
+                    last[at + 1] = piece
+        path, at = [], len(text)
+        while at:
+            path.append(last[at])
+            at -= len(last[at])
+        path.reverse()
+        ids = [self.plain_ids.get(piece, -1) for piece in path]
+        if -1 not in ids:
+            return ids
+        starts = itertools.accumulate(map(len, path), initial=0)
+        return self._spell(zip(ids, starts), text)
+
+    def _stay_apart(self, left: str, right: str) -> bool:
+        """Whether merging the characters of both pieces ends with these two."""
+        if len(self.pairs) >= CACHED_PAIRS:
+            self.pairs.clear()
+        found = self.pairs[left, right] = self._merged(left + right) == [p for p in (left, right) if p]
+        return found
+
+    def _merged(self, text: str) -> list[str]:
+        """The characters of a short text, merged by rank; of equal ranks the first."""
+        parts, rank, never = list(text), self.ranks.get, float("-inf")
+        ranks = [rank(a + b, never) for a, b in zip(parts, parts[1:])]
+        while ranks and (best := max(ranks)) > never:
+            at = ranks.index(best)
+            parts[at] += parts.pop(at + 1)
+            del ranks[at]
+            if at:
+                ranks[at - 1] = rank(parts[at - 1] + parts[at], never)
+            if at < len(ranks):
+                ranks[at] = rank(parts[at] + parts[at + 1], never)
+        return parts
+
     def _unknown(self, end, best, came, single):
         total = best[end - 1] + self.unknown_score
         if not single[end] and total > best[end]:
@@ -143,7 +205,7 @@ class PieceCoder:
         for word in re.findall(f"{SPACE}*[^{SPACE}]+|{SPACE}+", text):
             path = known.get(word)
             if path is None:
-                path = self.best_path(word)
+                path = tuple(self.best_path(word))
                 if len(word) <= 64:
                     if len(known) >= CACHED_WORDS:
                         known.clear()

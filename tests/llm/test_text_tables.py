@@ -63,14 +63,33 @@ def vocabulary():
     return pieces.load_vocabulary()
 
 
-def test_pieces_equal_the_library_and_come_back(vocabulary):
-    # The model file with its type set to unigram: the library then runs its own Viterbi on the same scores.
-    with open(vocabulary.name, "rb") as f:
-        library = sentencepiece.SentencePieceProcessor(model_proto=f.read() + b"\x12\x02\x18\x01")
-    coder, rng = pieces.PieceCoder(vocabulary), random.Random(4)
+def piece_texts():
+    rng = random.Random(4)
     texts = ["Hello world", " two  spaces ", "naïve Übung", "line\nbreak\ttab", "日本語 \U0001F600!", "a", " ", "x" * 300]
     texts += ["".join(rng.choices("the aeinorst .é\n", k=60)) for _ in range(200)]
+    return texts
+
+
+def test_pieces_of_a_merging_model_equal_the_library(vocabulary):
+    library, coder = sentencepiece.SentencePieceProcessor(model_file=vocabulary.name), pieces.PieceCoder(vocabulary)
+    rng = random.Random(5)
+    texts = ["The quick brown fox", "aaaaaaa" * 9, " " * 23 + "a", "thethethe" * 40, *piece_texts()]
+    texts += ["".join(rng.choices("theinrsoa", k=40)) for _ in range(300)]
     for text in texts:
+        ids = coder.encode(text)
+        assert ids == library.encode(text), text
+        assert coder.decode(ids) == text
+
+
+def test_pieces_equal_the_library_and_come_back(vocabulary, tmp_path):
+    # The model file with its type set to unigram: the library then runs its own Viterbi on the same scores.
+    with open(vocabulary.name, "rb") as f:
+        (tmp_path / "unigram.model").write_bytes(f.read() + b"\x12\x02\x18\x01")
+    vocabulary = pieces.load_vocabulary(str(tmp_path / "unigram.model"))
+    library = sentencepiece.SentencePieceProcessor(model_file=vocabulary.name)
+    coder = pieces.PieceCoder(vocabulary)
+    assert not vocabulary.by_rank
+    for text in piece_texts():
         ids = coder.encode(text)
         assert coder.decode(ids) == text
         expected = library.encode(text)
