@@ -13,6 +13,13 @@ from crawlhouse.llm.words import values
 
 UNDETERMINED = "und"
 DIMENSIONS = 4096
+#: Characters of a labelled text from which excerpts are taken, and their lengths.
+EXCERPT = 512
+EXCERPTS = (8, 16, 32, 64, 128, 256, 512)
+#: A text may be so much farther from its language than all but a few labelled ones of its size.
+FEW, ROOM = 0.002, 0.85
+#: Share of the labelled texts that are farther from all other languages than a text without a known one.
+UNRELATED = 0.25
 NOT_LETTERS = re.compile(r"[\W\d_]+")
 
 
@@ -33,23 +40,32 @@ def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=-1, keepdims=True), 1e-12)
 
 
+def _size(counts: np.ndarray) -> int:
+    """Size class of a text: half powers of two of its different letter groups. Repeating a text adds none."""
+    return int(2 * np.log2(np.count_nonzero(counts)))
+
+
 @dataclass
 class LanguageModel:
     languages: list[str]   # of each centroid; sorted, so that ties go to the smaller name
     centroids: np.ndarray  # unit vectors
     idf: np.ndarray
-    min_cosine: float
+    limits: np.ndarray     # least cosine to believe, by size class
+
+    def cosines(self, counts: np.ndarray) -> np.ndarray:
+        """Cosine to each centroid."""
+        vector = np.log1p(counts) * self.idf
+        return self.centroids @ vector / max(float(np.linalg.norm(vector)), 1e-12)
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
         """Language, cosine to its nearest centroid, and whether that is near enough."""
         counts = ngram_counts(text)
         if counts is None or not self.languages:
             return UNDETERMINED, 0.0, False
-        vector = np.log1p(counts) * self.idf
-        cosines = self.centroids @ vector / max(float(np.linalg.norm(vector)), 1e-12)
+        cosines = self.cosines(counts)
         best = int(np.argmax(cosines))
         score = float(min(max(cosines[best], 0.0), 1.0))
-        return self.languages[best], score, score >= self.min_cosine
+        return self.languages[best], score, bool(score >= self.limits[_size(counts)])
 
 
 def _clusters(vectors: np.ndarray, k: int, rounds: int = 12) -> np.ndarray:
@@ -67,6 +83,32 @@ def _clusters(vectors: np.ndarray, k: int, rounds: int = 12) -> np.ndarray:
     return centroids
 
 
+def _limits(model: LanguageModel, rows: list[tuple[str, np.ndarray, str]], min_cosine: float) -> np.ndarray:
+    """The least cosine to believe for each size class, from labelled texts (language, counts, start).
+
+    Short texts are farther from their language than long ones, so each size has its own limit: as
+    near as labelled texts are to languages unrelated to theirs, but not nearer than these are to
+    their own. A size without labelled texts has the limit of the next smaller one."""
+    languages = np.array(model.languages)
+    own, other = ([[] for _ in range(_size(np.ones(DIMENSIONS)) + 1)] for _ in range(2))
+    for name, whole, start in rows:
+        for counts in [whole, *(ngram_counts(start[:n]) for n in EXCERPTS if n < len(start))]:
+            if counts is not None:
+                cosines, size = model.cosines(counts), _size(counts)
+                own[size].append(cosines[languages == name].max())
+                other[size].append(cosines[languages != name].max(initial=-1.0))
+    limits = np.full(len(own), min_cosine)
+    for size, (near, far) in enumerate(zip(own, other)):
+        if near:
+            limit = ROOM * np.quantile(near, FEW, method="lower")
+            if len(set(model.languages)) > 1:
+                limit = min(limit, np.quantile(far, UNRELATED))
+            limits[size] = max(min_cosine, limit)
+        elif size:
+            limits[size] = limits[size - 1]
+    return limits
+
+
 def fit_languages(labelled: DataFrame, rows_per_language: int = 800, centroids: int = 4, min_cosine: float = 0.05,
                   text: str = "text", lang: str = "lang", key: str = "doc_id", seed: int = 5) -> LanguageModel:
     """Learn centroids from about ``rows_per_language`` whole texts of each language.
@@ -74,7 +116,8 @@ def fit_languages(labelled: DataFrame, rows_per_language: int = 800, centroids:
     The rows are chosen by a hash of ``key`` at a rate per language, so the fit reads
     a bounded number of rows from a corpus of any size. Rows without a text, a
     letter or a language are left out; without any row the model knows no language
-    and predicts ``und``."""
+    and predicts ``und``. How near a text must be to its language follows from how near the
+    labelled ones of its size are to theirs and to others, and is ``min_cosine`` at least."""
     labelled = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull())
     sizes = {r[0]: r[1] for r in labelled.groupBy(lang).count().collect()}
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(key)), 11) / F.lit(float(2**53))
@@ -88,10 +131,10 @@ def fit_languages(labelled: DataFrame, rows_per_language: int = 800, centroids:
         return pa.array([None if r is None else np.minimum(r, 65535).astype(np.uint16).tobytes() for r in rows],
                         pa.binary())
 
-    rows = labelled.where(chosen).select(lang, counted(F.col(text)).alias("counts")).where("counts IS NOT NULL")
-    rows = sorted((r[0], bytes(r[1])) for r in rows.collect())
+    rows = labelled.where(chosen).select(lang, counted(F.col(text)).alias("counts"), F.left(text, F.lit(EXCERPT)))
+    rows = sorted((r[0], bytes(r[1]), r[2]) for r in rows.where("counts IS NOT NULL").collect())
     if not rows:
-        return LanguageModel([], np.zeros((0, DIMENSIONS)), np.ones(DIMENSIONS), min_cosine)
+        return LanguageModel([], np.zeros((0, DIMENSIONS)), np.ones(DIMENSIONS), np.zeros(0))
     names = np.array([r[0] for r in rows])
     counts = np.array([np.frombuffer(r[1], np.uint16) for r in rows], np.float32)
     idf = np.log((1 + len(rows)) / (1 + (counts > 0).sum(axis=0))) + 1
@@ -101,7 +144,9 @@ def fit_languages(labelled: DataFrame, rows_per_language: int = 800, centroids:
         own = _clusters(vectors[names == name], centroids)
         languages += [str(name)] * len(own)
         found.append(own)
-    return LanguageModel(languages, np.concatenate(found).astype(np.float64), idf, min_cosine)
+    model = LanguageModel(languages, np.concatenate(found).astype(np.float64), idf, np.zeros(0))
+    model.limits = _limits(model, list(zip(names, counts, (r[2] for r in rows))), min_cosine)
+    return model
 
 
 def language_of(text: Column, model: LanguageModel) -> Column:

@@ -133,6 +133,27 @@ def test_language_rejects_what_is_far_from_all(spark):
     assert {r.lang_pred for r in language.identify(docs.withColumn("lang", F.lit(None).cast("string"))).collect()} == {"und"}
 
 
+def test_language_rejects_unlearned_latin_script_and_noise(spark):
+    # Made-up sentences from short word lists; Polish is not among the learned languages.
+    words = {
+        "en": "the and people of town went to park see leaves trees this year came earlier than usual with colour house "
+              "water they were looking for something which had been there when morning light through window",
+        "de": "der die und das Menschen Stadt gingen in den Park Blätter Bäume dieses Jahr kam früher als sonst mit Farbe "
+              "Haus Wasser sie waren auf Suche nach etwas welches dort gewesen war Morgen Licht durch Fenster",
+        "es": "el la los gente de ciudad fueron al parque para ver hojas árboles este año llegó antes que siempre con color "
+              "casa agua estaban buscando algo que había estado allí cuando mañana luz por ventana"}
+    rng = random.Random(9)
+    said = lambda lang, n: " ".join(rng.choices(words[lang].split(), k=n))
+    rows = [(i, said(lang, rng.randint(3, 60)), lang) for i, lang in enumerate(rng.choices(sorted(words), k=450))]
+    model = language.fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    polish = ("W tym roku jesień przyszła wcześniej niż zwykle i liście na drzewach szybko zmieniły kolor. "
+              "Mieszkańcy miasta wyszli do parku żeby zobaczyć złote aleje")
+    noise = " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(2, 9))) for _ in range(40))
+    assert not model.predict(polish)[2] and not model.predict(noise)[2]
+    clean = [(lang, model.predict(said(lang, n))) for lang in words for n in (2, 3, 5, 10, 40, 200) for _ in range(20)]
+    assert sum(found[2] for _, found in clean) >= 0.99 * len(clean)
+
+
 # --- personal data ----------------------------------------------------------------------------------
 
 def luhn(digits):
