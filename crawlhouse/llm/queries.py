@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlhouse.llm import language, mixing, near_copies, pages, passages, personal_data, pieces, urls, vectors
+from crawlhouse.llm import language, mixing, near_copies, packing, pages, passages, personal_data, pieces, urls, vectors
 from crawlhouse.sources.tables import scan
 
 DOCUMENTS = "documents"
@@ -73,3 +73,9 @@ def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Every document's words without the passages of earlier ones: counts and a digest."""
     cut = passages.drop_repeated_passages(scan(spark, root, DOCUMENTS, "doc_id", "text"))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def pack_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
+    pieces = packing.pack(scan(spark, root, DOCUMENTS, "doc_id", "text"), packing.load_tokenizer())
+    return pieces.select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
