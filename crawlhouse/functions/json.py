@@ -1,69 +1,76 @@
 """JSON payload access.
 
-Payloads are parsed once into a VARIANT (``try_parse_json``), which keeps the
-difference between a JSON null and a missing key, the JSON type of each value and
-integers wider than a double exactly. Every accessor below returns SQL NULL for a
-missing path, a path through a non-object, or an unparsable payload.
-"""
+Spark's readers give numbers in a form of their own (``1.50`` as ``1.5``, ``1e3`` as ``1000.0``) and don't tell a
+JSON null from a missing key. So :func:`marked` first writes every number and null of a payload as a string that starts
+with ``#``, and lets every string start with ``~``. Values read from a marked text by :func:`fields` keep their
+source text and their type: ``~`` a string, ``#`` a number or null, a brace or bracket an object or array, else a boolean;
+SQL NULL is a missing key. Of repeated keys the last one counts."""
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-def parse(text: Column | str) -> Column:
-    """JSON text to VARIANT; NULL when the text is not valid JSON."""
-    return F.try_parse_json(text)
+#: What stands between the quotes of a JSON string.
+BODY = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
+JSON_NULL = "#null"
 
 
-def node(v: Column, path: str) -> Column:
-    """The value at ``path`` as a VARIANT; SQL NULL when absent, a variant null
-    for a JSON null."""
-    return F.try_variant_get(v, path, "variant")
+def is_json_text(text: Column | str) -> Column:
+    """Whether a text is one complete JSON value (repeated keys are allowed). It is read as
+    the first of two array elements, so nothing may be missing or follow."""
+    c = F.col(text) if isinstance(text, str) else text
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), c, F.lit(",0]"))) == 2, F.lit(False))
 
 
-def has_path(v: Column, path: str) -> Column:
-    """True when the path exists, whatever its value (JSON null included)."""
-    return node(v, path).isNotNull()
+def is_object_text(text: Column | str) -> Column:
+    """Whether a text is one complete JSON object."""
+    c = F.col(text) if isinstance(text, str) else text
+    return F.startswith(F.ltrim(c, F.lit(" \t\r\n")), F.lit("{")) & is_json_text(c)
 
 
-def is_null_value(v: Column, path: str) -> Column:
-    """True when the path holds a JSON null (false when absent)."""
-    return F.coalesce(F.is_variant_null(node(v, path)), F.lit(False))
+def marked(text: Column | str) -> Column:
+    """A JSON object with its values marked by type; NULL for any other text."""
+    c = F.col(text) if isinstance(text, str) else text
+    strings = F.regexp_replace(c, f'"({BODY})"', '"~$1"')
+    # Each match starts where the last one ended and passes over whole strings.
+    values = F.regexp_replace(strings, rf'\G((?:[^"0-9n-]++|"{BODY}")*+)(-?[0-9][0-9.eE+-]*+|null)', '$1"#$2"')
+    return F.when(is_object_text(c), values)
 
 
-def text_of(x: Column) -> Column:
-    """Text of a VARIANT value: strings unquoted with escapes decoded, other values
-    as JSON text, JSON null as 'null', SQL NULL stays NULL."""
-    return F.when(F.is_variant_null(x), F.lit("null")).otherwise(x.cast("string"))
+def fields(marked_object: Column, *names: str) -> dict[str, Column]:
+    """Values of an object's keys, from its marked text; all missing when it is no object."""
+    schema = "struct<" + ", ".join(f"`~{n}`: string" for n in names) + ">"
+    read = F.from_json(F.when(F.startswith(F.ltrim(marked_object, F.lit(" \t\r\n")), F.lit("{")), marked_object), schema)
+    return {n: read[f"~{n}"] for n in names}
 
 
-def json_text(v: Column, path: str) -> Column:
-    """Text of the value at ``path`` (see :func:`text_of`)."""
-    return text_of(node(v, path))
+def is_null(value: Column) -> Column:
+    """Whether a value is a JSON null (false when missing)."""
+    return F.coalesce(value == JSON_NULL, F.lit(False))
 
 
-def json_string(v: Column, path: str) -> Column:
-    """The value at ``path`` as a string; JSON null and absence both give NULL."""
-    return F.try_variant_get(v, path, "string")
+def is_string(value: Column) -> Column:
+    return F.startswith(value, F.lit("~"))
 
 
-def value_type(x: Column) -> Column:
-    """Spark type name of a VARIANT value (e.g. 'BIGINT', 'STRING', 'OBJECT<...>')."""
-    return F.schema_of_variant(x)
+def is_number(value: Column) -> Column:
+    return F.startswith(value, F.lit("#")) & (value != JSON_NULL)
 
 
-def is_object_text(text: Column | str) -> Column:
-    """Whether JSON text is an object. Truncated text is none: its keys can't be listed."""
-    return F.json_object_keys(text).isNotNull()
+def _bare(value: Column) -> Column:
+    """JSON text of an object or array without its marks."""
+    numbers = F.regexp_replace(value, rf'\G((?:[^"]++|"~{BODY}")*+)"#([^"]*+)"', "$1$2")
+    return F.regexp_replace(numbers, f'"~({BODY})"', '"$1"')
 
 
-def is_json_text(text: Column | str) -> Column:
-    """Whether a text is one complete JSON value (repeated keys are allowed). It is read as
-    the first of two array elements, so nothing may be missing or follow."""
-    c = F.col(text) if isinstance(text, str) else text
-    return F.coalesce(F.json_array_length(F.concat(F.lit("["), c, F.lit(",0]"))) == 2, F.lit(False))
+def text_of(value: Column) -> Column:
+    """Strings unquoted with escapes decoded, numbers as they were sent, other values as JSON text, JSON null as
+    'null', a missing key as NULL."""
+    return F.when(is_string(value) | F.startswith(value, F.lit("#")), F.substring(value, 2, 2**31 - 1)).when(
+        value.isin("true", "false"), value).otherwise(_bare(value))
 
 
-def json_of(x: Column) -> Column:
-    """VARIANT to JSON text (keys sorted), equal by value to the original."""
-    return F.to_json(x)
+def json_of(value: Column) -> Column:
+    """JSON text of any value; NULL for a missing key."""
+    quoted = F.to_json(F.array(F.substring(value, 2, 2**31 - 1)))
+    return F.when(is_string(value), F.substring(quoted, F.lit(2), F.length(quoted) - 2)).otherwise(text_of(value))

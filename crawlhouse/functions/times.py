@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from crawlhouse.functions import json as J
+
 EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 ISO_PREFIX = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})T([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})"
 # {device}_run_{ddMMyyyy}T{HHmmss}Z.json; the device is everything before the last "_run_".
 RUN_FILE_PATTERN = r"^(.+)_run_([0-9]{2})([0-9]{2})([0-9]{4})T([0-9]{2})([0-9]{2})([0-9]{2})Z\.json$"
 RUN_STAMP_FORMAT = "ddMMyyyy'T'HHmmss"
-NUMERIC_PREFIXES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "DECIMAL", "DOUBLE", "FLOAT")
 
 
 def _ntz(y, mo, d, h, mi, s) -> Column:
@@ -29,14 +30,12 @@ def iso_prefix_time(text: Column) -> Column:
 
 
 def time_parse(x: Column) -> tuple[Column, Column]:
-    """Parse a VARIANT creation time (see :func:`iso_prefix_time`).
+    """Parse a JSON creation time (see :func:`iso_prefix_time`).
 
     Returns ``(value, ok)``: missing or JSON null gives ``(NULL, true)``; a value
     that does not parse gives ``(NULL, false)``."""
-    absent = x.isNull() | F.is_variant_null(x)
-    text = F.when(~absent, x.cast("string"))
-    value = iso_prefix_time(text)
-    return value, absent | value.isNotNull()
+    value = iso_prefix_time(F.substring(x, 2, 2**31 - 1))
+    return value, x.isNull() | J.is_null(x) | value.isNotNull()
 
 
 def epoch_seconds_to_ntz(seconds: Column) -> Column:
@@ -47,12 +46,6 @@ def epoch_seconds_to_ntz(seconds: Column) -> Column:
     return F.when(in_range, F.timestamp_add("MICROSECOND", micros, F.expr(EPOCH_NTZ)))
 
 
-def is_number(x: Column) -> Column:
-    """True when a VARIANT value is a JSON number."""
-    t = F.schema_of_variant(x)
-    return F.coalesce(F.startswith(t, F.lit("DECIMAL")) | t.isin(*NUMERIC_PREFIXES), F.lit(False))
-
-
 def last_segment(path: Column) -> Column:
     """Last '/'-separated segment of a path."""
     return F.regexp_extract(path, r"([^/]*)$", 1)

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from crawlhouse import session
 from crawlhouse.functions import json as J
-from crawlhouse.functions import times
 from crawlhouse.operators import keys as K
 from crawlhouse.operators.sequences import change_points, with_previous
 from crawlhouse.operators.snapshots import COUNTERS, parse_items, snapshots
@@ -16,8 +15,8 @@ from crawlhouse.sources import tables
 INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
 COLUMN_LIMITS = (("device_id_too_long", "device_id", 128), ("run_id_too_long", "run_id", 255),
                  ("file_path_too_long", "file_path", 1024))
-INT_COUNTERS = (("digg_out_of_range", "$.diggCount"), ("share_out_of_range", "$.shareCount"),
-                ("comment_out_of_range", "$.commentCount"), ("collect_out_of_range", "$.collectCount"))
+INT_COUNTERS = (("digg_out_of_range", "diggCount"), ("share_out_of_range", "shareCount"),
+                ("comment_out_of_range", "commentCount"), ("collect_out_of_range", "collectCount"))
 
 
 def staging_key_check(spark: SparkSession, root: str) -> DataFrame:
@@ -45,17 +44,17 @@ def star_orphan_check(spark: SparkSession, root: str) -> DataFrame:
 def column_violations(staging: DataFrame) -> DataFrame:
     """Every staged crawl row with its column-limit violations, in a fixed order
     (lengths in code points; absent or NULL values never violate)."""
-    p = staging.select("*", J.parse("raw_json").alias("_v"))
-    v = F.col("_v")
+    payload = J.fields(F.col("_marked"), "authorMeta", *[key for _, key in INT_COUNTERS])
+    p = staging.withColumn("_marked", J.marked("raw_json")).withColumn("_v", F.struct(*[v.alias(k) for k, v in payload.items()]))
     reasons = [F.when(F.length(c) > n, F.lit(code)) for code, c, n in COLUMN_LIMITS]
     reasons.append(F.when(F.col("raw_json").isNotNull() & ~J.is_json_text("raw_json"), F.lit("raw_json_invalid")))
-    reasons.append(F.when(F.length(J.json_string(v, "$.authorMeta.name")) > 255, F.lit("author_name_too_long")))
-    for code, path in INT_COUNTERS:
-        x = J.node(v, path)
-        num = F.try_variant_get(x, "$", "double")
-        out = times.is_number(x) & ((num < INT_MIN) | (num > INT_MAX))
-        reasons.append(F.when(out, F.lit(code)))
-    return p.withColumn("reasons", F.array_compact(F.array(*reasons))).drop("_v")
+    name = J.fields(F.col("_v.authorMeta"), "name")["name"]
+    reasons.append(F.when(F.length(J.text_of(name)) > 255, F.lit("author_name_too_long")))
+    for code, key in INT_COUNTERS:
+        x = F.col(f"_v.{key}")
+        number = F.when(J.is_number(x), F.substring(x, 2, 2**31 - 1).try_cast("double"))
+        reasons.append(F.when((number < INT_MIN) | (number > INT_MAX), F.lit(code)))
+    return p.withColumn("reasons", F.array_compact(F.array(*reasons))).drop("_v", "_marked")
 
 
 def staging_column_check(staging: DataFrame, out_dir: str | None = None) -> DataFrame:

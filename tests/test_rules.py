@@ -288,17 +288,49 @@ def test_copies_take_the_values_of_their_first_row(spark):
 
 def test_lookalikes_of_json(spark):
     from crawlhouse.functions import json as J
-    from crawlhouse.functions import numbers
-    cases = {'{"a": 1}': (True, True), '{"a": 1, "a": 2}': (True, True), '{"a": "b': (False, False),
-             '{"a": 1} xx': (True, False), "[1]": (False, True), "1]": (False, False), "": (False, False), "1, 2": (False, False)}
+    cases = {'{"a": 1}': (True, True), '{"a": 1, "a": 2}': (True, True), '{"a": "b': (False, False), ' \n{"a": 1} ': (True, True),
+             '{"a": 1} xx': (False, False), "[1]": (False, True), "1]": (False, False), "": (False, False), "1, 2": (False, False)}
     df = spark.createDataFrame([(t,) for t in cases], "t string")
     got = {r.t: (r.o, r.j) for r in df.select("t", J.is_object_text("t").alias("o"), J.is_json_text("t").alias("j")).collect()}
-    assert {t: got[t][1] for t in cases} == {t: j for t, (_, j) in cases.items()}
-    assert not got['{"a": "b'][0] and got['{"a": 1}'][0] and not got["[1]"][0]
-    texts = ["12", "12.0", '"12"', "18446744073709551615", "1e3", "-1"]
-    value, ok = numbers.unsigned_parse(J.parse(F.col("t")))
-    parsed = {r.t: r.ok for r in spark.createDataFrame([(t,) for t in texts], "t string").select("t", ok.alias("ok")).collect()}
-    assert parsed == dict(zip(texts, [True, False, True, True, False, False]))
+    assert got == cases
+
+
+def test_json_values_keep_their_source_text(spark):
+    from crawlhouse.functions import json as J
+    cases = {  # value in a payload: (text, JSON text)
+        "1.50": ("1.50", "1.50"), "1e3": ("1e3", "1e3"), "-0": ("-0", "-0"), "12345678901234567890123.10": ("12345678901234567890123.10",) * 2,
+        "null": ("null", "null"), '"null"': ("null", '"null"'), "true": ("true", "true"), '"#1.5"': ("#1.5", '"#1.5"'),
+        '"~a \\"1\\" \\u00e9\\n"': ('~a "1" é\n', '"~a \\"1\\" é\\n"'), '""': ("", '""'),
+        '{"x": 1.50, "y": [1e2, "3", "#4", null, "\\"5", {}]}': ('{"x":1.50,"y":[1e2,"3","#4",null,"\\"5",{}]}',) * 2,
+        '1, "a": 2.0': ("2.0", "2.0"), '1, "b": "' + '\\"7' * 20_000 + '"': ("1", "1"),
+    }
+    rows = [(t, '{"n": "0", "a": ' + t + "}") for t in cases]
+    value = J.fields(F.col("m"), "a", "b")
+    df = spark.createDataFrame(rows, "t string, j string").withColumn("m", J.marked("j"))
+    got = {r.t: (r.text, r.source) for r in df.select("t", J.text_of(value["a"]).alias("text"), J.json_of(value["a"]).alias("source")).collect()}
+    assert got == cases
+    assert df.select(value["b"].alias("b")).where("b IS NULL").count() == len(cases) - 1
+
+
+def test_repeated_keys_keep_their_row(spark):
+    rows = feed_rows(spark, ['{"id":"12","a":1,"a":2}', '{"id":1,"id":"13","creator":{"id":5,"id":6.0}}', '{"id":"14"} junk'])
+    got = {r.feed_id: (r.has_id, r.video_id, r.creator_id) for r in feed.parse_feed(rows).collect()}
+    assert got == {1: (True, "12", None), 2: (True, "13", "6.0"), 3: (False, None, None)}
+
+
+def test_flags_go_to_a_log_until_it_is_large(spark, tmp_path):
+    from crawlhouse.operators.queue import WorkQueue
+    rows = feed_rows(spark, [{"id": i} for i in range(100)], [(False, None, True, False)[i % 4] for i in range(100)])
+    queue = WorkQueue(rows, str(tmp_path / "log"))
+    queue.flag(rows.where("feed_id IN (1, 2, 3)"))
+    queue.flag(rows.where("feed_id IN (1, 4)"))
+    flags = {r.feed_id: r.processed for r in queue.read().collect()}
+    assert [flags[i] for i in range(1, 6)] == [True, None, True, True, False] and queue.pending().count() == 48
+    assert queue.compact(str(tmp_path / "a"), 0.1) is queue and not (tmp_path / "a").exists()
+    queue.flag(queue.pending())
+    anew = queue.compact(str(tmp_path / "a"), 0.5)
+    assert anew is not queue and anew.flagged() is None and anew.pending().count() == 0
+    assert {r.feed_id: r.processed for r in anew.read().collect()} == {i + 1: (True, None, True, True)[i % 4] for i in range(100)}
 
 
 def test_late_files_with_small_blocks_match_brute_force(spark):
