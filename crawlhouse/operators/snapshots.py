@@ -66,6 +66,8 @@ FIELDS: dict[str, tuple[dict[str, str], Callable[[Column], Column]]] = {
     "createTime": ({"createTime": "double", "createTimeISO": "string"}, _post_time),
     "createTimeSource": ({"createTime": "double", "createTimeISO": "string"}, _post_time_source),
     "error": ({"error": "string"}, lambda j: j["error"]),
+    "errorVideoID": ({"url": "string"}, lambda j: F.regexp_extract(j["url"], "/video/([0-9]+)", 1).try_cast("bigint")),
+    "privateAccount": ({"authorMeta.privateAccount": "boolean"}, lambda j: j["authorMeta"]["privateAccount"]),
     "webVideoUrl": ({"webVideoUrl": "string"}, lambda j: j["webVideoUrl"]),
     "playCount": ({"playCount": "bigint"}, lambda j: j["playCount"]),
     "diggCount": ({"diggCount": "bigint"}, lambda j: j["diggCount"]),

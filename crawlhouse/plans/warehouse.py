@@ -107,6 +107,23 @@ def fact_for_write(fact: DataFrame) -> DataFrame:
 SNAPSHOT_FIELDS = ("authorID", "authorName", "avatar", *VIDEO_FIELDS, *COUNTERS)
 
 
+def star_tables(snap: DataFrame, categories: DataFrame, keep_device: bool = False) -> dict[str, tuple[DataFrame, list[str] | None]]:
+    """The star's tables from written snapshots, each with the columns that partition it when written."""
+    return {
+        "dim_authors": (dim_authors(snap, categories), None),
+        "dim_videos": (dim_videos(snap), None),
+        "dim_date": (dim_date(snap), None),
+        "fact_videos": (fact_for_write(fact_videos(snap, keep_device)), ["dateKey"]),
+    }
+
+
+def check_star(star: dict[str, DataFrame]) -> None:
+    """Raise ``ValueError`` on a duplicate or NULL primary key or an orphan foreign key."""
+    bad = star_problems(star).limit(20).collect()
+    if bad:
+        raise ValueError(f"star schema failed validation: {bad}")
+
+
 def load_star(staging: DataFrame, categories: DataFrame, out_dir: str) -> dict[str, DataFrame]:
     """Build and write the star schema under ``out_dir`` and validate it.
 
@@ -117,12 +134,7 @@ def load_star(staging: DataFrame, categories: DataFrame, out_dir: str) -> dict[s
     spark = staging.sparkSession
     snap = tables.materialize(snapshots(staging, SNAPSHOT_FIELDS, ("stage_id", "device_id", "fetched_at", "file_path")),
                               f"{out_dir}/snapshots")
-    built = {
-        "dim_authors": (dim_authors(snap, categories), None),
-        "dim_videos": (dim_videos(snap), None),
-        "dim_date": (dim_date(snap), None),
-        "fact_videos": (fact_for_write(fact_videos(snap)), ["dateKey"]),
-    }
+    built = star_tables(snap, categories)
     # The four tables depend only on the written snapshots: submit them as
     # concurrent Spark jobs so their stages share the executors.
     with ThreadPoolExecutor(max_workers=len(built)) as pool:
@@ -131,10 +143,7 @@ def load_star(staging: DataFrame, categories: DataFrame, out_dir: str) -> dict[s
         for f in futures.values():
             f.result()
     out = {name: spark.read.parquet(f"{out_dir}/{name}") for name in built}
-    problems = star_problems(out)
-    bad = problems.limit(20).collect()
-    if bad:
-        raise ValueError(f"star schema failed validation: {bad}")
+    check_star(out)
     return {k: spark.read.parquet(f"{out_dir}/{k}") for k in out}
 
 
