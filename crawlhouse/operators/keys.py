@@ -62,11 +62,3 @@ def group_offsets(groups: DataFrame, order: Sequence[Column | str], size: str, b
             "_before", F.col("_bucket_before") + F.col("_in_bucket")).drop("_bucket", "_in_bucket", "_bucket_before")
     return running.join(F.broadcast(base), how="cross").withColumn(
         "_offset", (F.col("_base") + F.col("_before")).cast("bigint")).drop("_base", "_before")
-
-
-def assign_ids(rows: DataFrame, offsets: DataFrame, group: Sequence[str], within: str, id_col: str = "id") -> DataFrame:
-    """Give rows repeatable, unique ids: the group's offset plus the 0-based
-    position ``within`` the group plus one. Ids depend only on the data, never on
-    partitioning, and increase with (group order, position)."""
-    joined = rows.join(offsets.select(*group, "_offset"), list(group))
-    return joined.withColumn(id_col, (F.col("_offset") + F.col(within) + 1).cast("bigint")).drop("_offset")
