@@ -18,8 +18,12 @@ from sentencepiece import sentencepiece_model_pb2
 from crawlhouse.llm.words import values
 
 SPACE = "▁"
-CACHED_WORDS = 100_000
+CACHED_WORDS = 600_000
 CACHED_PAIRS = 500_000
+#: Longer words are searched by the automaton, one at a time.
+LONG_WORD = 64
+#: Texts encoded together.
+STEP = 512
 UNKNOWN_PENALTY = 10.0
 
 
@@ -53,6 +57,74 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
         unknown_id=model.unk_id(), by_rank=kind.model_type == kind.BPE, name=path)
 
 
+class Merger:
+    """Merges the characters of many words at a time by the ranks of a BPE model."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self.vocabulary = vocabulary
+        ids = {p: i for i, p in enumerate(vocabulary.pieces) if vocabulary.plain[i]}
+        # A character without a piece has a number beyond the pieces, which no pair holds.
+        self.size = len(vocabulary.pieces)
+        self.characters = np.arange(self.size, self.size + 0x110000, dtype=np.int64)
+        for piece, i in ids.items():
+            if len(piece) == 1:
+                self.characters[ord(piece)] = i
+        scores, order = np.unique([-vocabulary.scores[i] for i in ids.values()], return_inverse=True)
+        self.never = len(scores)
+        pairs = sorted((ids[p[:at]] << 32 | ids[p[at:]], rank, i) for (p, i), rank in zip(ids.items(), order.tolist())
+                       for at in range(1, len(p)) if p[:at] in ids and p[at:] in ids)
+        self.pairs, self.ranks, self.merged = np.array(pairs or [(-1, 0, 0)], np.int64).T.copy()
+
+    def _look_up(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rank and piece of each pair of neighbours; rank ``never`` if they form none."""
+        wanted = left << 32 | right
+        at = np.minimum(np.searchsorted(self.pairs, wanted), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == wanted, self.ranks[at], self.never), self.merged[at]
+
+    def _spelled(self, parts: list[int]) -> bytes:
+        """Ids of a word in which characters without a piece become bytes, or the unknown piece once for neighbours."""
+        ids = []
+        for part in parts:
+            if part < self.size:
+                ids.append(part)
+            elif self.vocabulary.byte_ids:
+                ids += [self.vocabulary.byte_ids[b] for b in chr(part - self.size).encode("utf-8", "replace")]
+            elif not ids or ids[-1] != self.vocabulary.unknown_id:
+                ids.append(self.vocabulary.unknown_id)
+        return np.array(ids, "<i4").tobytes()
+
+    def merge(self, words: list[str]) -> dict[str, bytes]:
+        """Piece ids of each word after a space mark, as 32-bit numbers."""
+        found, by_length = {}, {}
+        for word in words:
+            by_length.setdefault(len(word) + 1, []).append(word)
+        for length, same in by_length.items():
+            letters = np.frombuffer((SPACE + SPACE.join(same)).encode("utf-32-le", "surrogatepass"), "<u4")
+            parts, left = self.characters[letters].reshape(-1, length), np.arange(len(same))
+            ranks, merged = self._look_up(parts[:, :-1], parts[:, 1:])
+            while len(left):
+                # Every word merges its best pair, the first of equals, or is done; so all keep the same number of parts.
+                rows = np.arange(len(left))
+                best = ranks.argmin(axis=1) if parts.shape[1] > 1 else rows * 0
+                more = ranks[rows, best] < self.never if parts.shape[1] > 1 else np.zeros(len(left), bool)
+                done, at, size = parts[~more], left[~more].tolist(), 4 * parts.shape[1]
+                ids = done.astype("<i4").tobytes()
+                found.update(zip([same[i] for i in at], [ids[n:n + size] for n in range(0, len(ids), size)]))
+                for n in np.flatnonzero((done >= self.size).any(axis=1)).tolist():
+                    found[same[at[n]]] = self._spelled(done[n].tolist())
+                left, parts, ranks, merged, best = (x[more] for x in (left, parts, ranks, merged, best))
+                rows = np.arange(len(left))
+                if not len(left):
+                    break
+                parts[rows, best] = merged[rows, best]
+                without = lambda x, at: x[np.arange(x.shape[1]) != at[:, None]].reshape(len(x), -1)
+                parts, ranks, merged = without(parts, best + 1), without(ranks, best), without(merged, best)
+                for at, has in ((best - 1, best > 0), (best, best < parts.shape[1] - 1)):
+                    row, at = rows[has], at[has]
+                    ranks[row, at], merged[row, at] = self._look_up(parts[row, at], parts[row, at + 1])
+        return found
+
+
 class PieceCoder:
     """Encodes and decodes single texts with one vocabulary."""
 
@@ -75,6 +147,8 @@ class PieceCoder:
         self.plain_ids = dict(plain)
         self.ranks = {p: vocabulary.scores[i] for p, i in plain}
         self.pairs: dict[tuple[str, str], bool] = {}
+        self.merger = Merger(vocabulary) if vocabulary.by_rank and self.by_word else None
+        self.merged_words: dict[str, bytes] = {}
         special = [i for i, is_plain in enumerate(vocabulary.plain) if not is_plain]
         self.bytes_of = {i: bytes([b]) for b, i in vocabulary.byte_ids.items()}
         self.special = frozenset(special)
@@ -213,6 +287,33 @@ class PieceCoder:
             ids += path
         return ids
 
+    def encode_all(self, texts: list[str | None]) -> list[np.ndarray | None]:
+        """``encode`` for several texts. With a BPE model, words that are new to all of them are merged together."""
+        if self.merger is None:
+            return [None if t is None else np.array(self.encode(t), np.int32) for t in texts]
+        lines = [self._words(t) if t else [] for t in texts]
+        if len(self.merged_words) >= CACHED_WORDS:
+            self.merged_words.clear()
+        known = self.merged_words
+        new = set(itertools.chain.from_iterable(lines)).difference(known)
+        known.update(self.merger.merge([w for w in new if len(w) <= LONG_WORD]))
+        own = {w: np.array(self.best_path(SPACE + w), "<i4").tobytes() for w in new if len(w) > LONG_WORD}
+        if own:
+            known = known | own
+        return [None if t is None else np.frombuffer(b"".join(map(known.__getitem__, line)), "<i4") for t, line in zip(texts, lines)]
+
+    @staticmethod
+    def _words(text: str) -> list[str]:
+        """The words of a text, each without the space mark before it; further marks stay."""
+        if "  " in text or SPACE in text or text[0] == " " or text[-1] == " ":
+            return [w[1:] for w in re.findall(f"{SPACE}*[^{SPACE}]+|{SPACE}+", SPACE + text.replace(" ", SPACE))]
+        return text.split(" ")
+
+    def forget(self) -> None:
+        """Drop what was remembered of earlier texts."""
+        for cache in (self.words, self.pairs, self.merged_words):
+            cache.clear()
+
     def decode(self, ids: list[int]) -> str:
         if self.special.isdisjoint(ids):
             text = "".join(map(self.shown.__getitem__, ids))
@@ -253,8 +354,10 @@ def encoded(text: Column, vocabulary: Vocabulary) -> Column:
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         coder = _coder(vocabulary)
-        coded = (None if t is None else np.array(coder.encode(t), np.int32) for t in values(texts))
-        return pa.array(coded, pa.list_(pa.int32()))
+        coded = [pa.array(coder.encode_all(texts.slice(start, STEP).to_pylist()), pa.list_(pa.int32()))
+                 for start in range(0, len(texts), STEP)]
+        coder.forget()  # the worker may go on with other work, which needs the memory
+        return pa.concat_arrays(coded) if coded else pa.array([], pa.list_(pa.int32()))
 
     return encode(text)
 
