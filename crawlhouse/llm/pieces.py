@@ -18,7 +18,7 @@ from sentencepiece import sentencepiece_model_pb2
 from crawlhouse.llm.words import values
 
 SPACE = "▁"
-CACHED_WORDS = 600_000
+CACHED_WORDS = 200_000
 CACHED_PAIRS = 500_000
 #: Longer words are searched by the automaton, one at a time.
 LONG_WORD = 64
@@ -313,6 +313,7 @@ class PieceCoder:
         """Drop what was remembered of earlier texts."""
         for cache in (self.words, self.pairs, self.merged_words):
             cache.clear()
+        pa.default_memory_pool().release_unused()
 
     def decode(self, ids: list[int]) -> str:
         if self.special.isdisjoint(ids):
