@@ -1,11 +1,11 @@
 """Language identification by the nearest of several centroids per language."""
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,16 +20,17 @@ EXCERPTS = (8, 16, 32, 64, 128, 256, 512)
 FEW, ROOM = 0.002, 0.85
 #: Share of the labelled texts that are farther from all other languages than a text without a known one.
 UNRELATED = 0.25
-NOT_LETTERS = re.compile(r"[\W\d_]+")
+#: What parts words: anything up to the next letter. Marks that follow a letter belong to its word.
+NOT_LETTERS = regex.compile(r"[^\p{L}\p{M}][^\p{L}]*")
 
 
 def ngram_counts(text: str | None) -> np.ndarray | None:
     """Counts of the hashed letter pairs and triples of a whole text, in lower case,
     with every run of other characters as one space. None without any letter."""
-    words = NOT_LETTERS.sub(" ", (text or "").lower()).strip()
-    if not words:
+    words = NOT_LETTERS.sub(" ", f" {(text or '').lower()} ")
+    if words == " ":
         return None
-    points = np.frombuffer(f" {words} ".encode("utf-32-le", "replace"), np.uint32).astype(np.uint64)
+    points = np.frombuffer(words.encode("utf-32-le", "replace"), np.uint32).astype(np.uint64)
     pairs = points[:-1] * np.uint64(0x9E3779B1) + points[1:]
     triples = pairs[:-1] * np.uint64(0x85EBCA77) + points[2:]
     grams = np.concatenate([pairs, triples]) * np.uint64(0x9E3779B97F4A7C15)
@@ -109,17 +110,20 @@ def _limits(model: LanguageModel, rows: list[tuple[str, np.ndarray, str]], min_c
     return limits
 
 
-def fit_languages(labelled: DataFrame, rows_per_language: int = 800, centroids: int = 4, min_cosine: float = 0.05,
-                  text: str = "text", lang: str = "lang", key: str = "doc_id", seed: int = 5) -> LanguageModel:
-    """Learn centroids from about ``rows_per_language`` whole texts of each language.
+def fit_languages(labelled: DataFrame, rows_per_language: int = 800, most_rows: int = 8000, centroids: int = 4,
+                  min_cosine: float = 0.05, text: str = "text", lang: str = "lang", key: str = "doc_id",
+                  seed: int = 5) -> LanguageModel:
+    """Learn centroids from about ``rows_per_language`` whole texts of each language, fewer where
+    many languages would make more than ``most_rows`` together.
 
     The rows are chosen by a hash of ``key`` at a rate per language, so the fit reads
-    a bounded number of rows from a corpus of any size. Rows without a text, a
+    a bounded number of rows (8 KB each) from a corpus of any size with any number of languages. Rows without a text, a
     letter or a language are left out; without any row the model knows no language
     and predicts ``und``. How near a text must be to its language follows from how near the
     labelled ones of its size are to theirs and to others, and is ``min_cosine`` at least."""
     labelled = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull())
     sizes = {r[0]: r[1] for r in labelled.groupBy(lang).count().collect()}
+    rows_per_language = min(rows_per_language, most_rows / max(1, len(sizes)))
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(key)), 11) / F.lit(float(2**53))
     chosen = F.lit(False)
     for name, size in sizes.items():

@@ -10,6 +10,7 @@ from __future__ import annotations
 import random
 import re
 import zlib
+from collections import Counter
 from functools import lru_cache
 from html import escape
 from html.parser import HTMLParser
@@ -20,7 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-UNSEEN = frozenset("head script style template noscript iframe svg math object textarea select".split())
+UNSEEN = frozenset("title script style template noscript noframes iframe svg math object textarea select".split())
+#: Unseen elements that may hold others of their name.
+NESTING = frozenset("template svg math object".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark meter q rp rt ruby "
                    "s samp small span strike strong sub sup time tt u var".split())
 PATH_SIZE, WORD_SIZE, MEASURES = 256, 64, 6
@@ -29,55 +32,78 @@ BATCH = 128
 
 
 class BlockParser(HTMLParser):
-    """Collects the leaf blocks of a page as (path, text, characters inside links)."""
+    """Collects the leaf blocks of a page as (path, text, characters inside links).
+
+    The path is the slots of its elements' names, a byte each, so a block takes little
+    memory however deeply it lies. A head needs no rule of its own: what may stand in it has no
+    text to be seen, so the first text after it belongs to the body, closed or not."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, tuple[str, ...]]] = []
+        self.open: list[tuple[str, list[int]]] = []
+        self.tags: Counter[str] = Counter()
+        self.slots = np.zeros(PATH_SIZE, np.int64)
         self.unseen: str | None = None
-        self.links = self.linked = 0
+        self.depth = self.links = self.linked = 0
         self.text: list[str] = []
-        self.blocks: list[tuple[tuple[str, ...], str, int]] = []
+        self.blocks: list[tuple[bytes, str, int]] = []
 
     def flush(self):
         text = " ".join("".join(self.text).split())
         if text:
-            self.blocks.append((tuple(t for _, names in self.open for t in names), text, self.linked))
+            self.blocks.append((np.flatnonzero(self.slots).astype(np.uint8).tobytes(), text, self.linked))
         self.text, self.linked = [], 0
 
+    def push(self, tag: str, names: list[str]):
+        slots = [_slot(name, PATH_SIZE) for name in names]
+        self.open.append((tag, slots))
+        self.tags[tag] += 1
+        for slot in slots:
+            self.slots[slot] += 1
+
+    def pop(self) -> str:
+        tag, slots = self.open.pop()
+        self.tags[tag] -= 1
+        for slot in slots:
+            self.slots[slot] -= 1
+        return tag
+
     def handle_starttag(self, tag, attrs):
         if self.unseen:
-            # A page whose head isn't closed still has a body.
-            if self.unseen == "head" and tag == "body":
-                self.unseen = None
-            else:
-                return
-        if tag in UNSEEN:
-            self.unseen = tag
+            self.depth += tag == self.unseen and tag in NESTING
+        elif tag in UNSEEN:
+            self.unseen, self.depth = tag, 1
         elif tag == "a":
             self.links += 1
         elif tag == "br":
             self.text.append(" ")
-        elif tag not in INLINE:
+        elif tag not in INLINE and tag != "head":
             self.flush()
             if tag in ("p", "li", "td", "th", "tr", "dt", "dd", "option") and self.open and self.open[-1][0] == tag:
-                self.open.pop()
+                self.pop()
             elif self.open and self.open[-1][0] == "p":
-                self.open.pop()
+                self.pop()
             if tag not in VOID:
                 named = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()
-                self.open.append((tag, (tag, *(f".{w}" for w in re.findall(r"[^\W\d_]+", named)))))
+                self.push(tag, [tag, *(f".{w}" for w in re.findall(r"[^\W\d_]+", named))])
+
+    def handle_startendtag(self, tag, attrs):
+        # Only drawings and formulas have elements without content; elsewhere the slash means nothing.
+        self.handle_starttag(tag, attrs)
+        if tag in ("svg", "math"):
+            self.handle_endtag(tag)
 
     def handle_endtag(self, tag):
         if self.unseen:
-            if tag == self.unseen:
+            self.depth -= tag == self.unseen
+            if not self.depth:
                 self.unseen = None
         elif tag == "a":
             self.links = max(0, self.links - 1)
         elif tag not in INLINE:
             self.flush()
-            if any(name == tag for name, _ in self.open):
-                while self.open.pop()[0] != tag:
+            if self.tags[tag]:
+                while self.pop() != tag:
                     pass
 
     def handle_data(self, data):
@@ -87,7 +113,7 @@ class BlockParser(HTMLParser):
                 self.linked += len(data)
 
 
-def blocks_of(html: str | None) -> list[tuple[tuple[str, ...], str, int]]:
+def blocks_of(html: str | None) -> list[tuple[bytes, str, int]]:
     parser = BlockParser()
     parser.feed(html or "")
     if parser.rawdata.startswith("<!--"):  # a comment that is never closed hides the rest
@@ -102,12 +128,11 @@ def _slot(word: str, size: int) -> int:
     return zlib.crc32(word.encode("utf-8", "replace")) % size
 
 
-def block_vectors(blocks: list[tuple[tuple[str, ...], str, int]]) -> np.ndarray:
+def block_vectors(blocks: list[tuple[bytes, str, int]]) -> np.ndarray:
     """A row per block: its hashed path, its hashed words, and its measures."""
     x = np.zeros((len(blocks), INPUTS), np.float32)
     for i, (row, (path, text, linked)) in enumerate(zip(x, blocks)):
-        for name in path:
-            row[_slot(name, PATH_SIZE)] = 1
+        row[np.frombuffer(path, np.uint8)] = 1
         words = text.lower().split()
         for word in words:
             row[PATH_SIZE + _slot(word, WORD_SIZE)] += 1
