@@ -10,7 +10,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crawlhouse import session
@@ -25,10 +25,14 @@ DAMPING = 0.1
 BANDS, ROWS = 21, 6
 #: Samples of a text: those in bands, and as many again for a sharper estimate of similarity.
 SAMPLES = 2 * BANDS * ROWS
-#: Members of a bucket that one task compares with as many others, and the share of samples in which likely pairs agree.
-COMPARED, LIKELY = 2_000, 0.7
-#: So many remaining pairs are compared at once, without looking for short cuts.
+#: Members of a bucket that one task compares with as many others.
+COMPARED = 2_000
+#: Near copies agree in this share of their samples, at any size of the corpus. Of pairs with similarity 0.8, one in 12,000 doesn't.
+LIKELY = 0.7
+#: So many remaining pairs are joined at once, without looking for short cuts. The result doesn't depend on it.
 FEW_PAIRS = 100_000
+#: Parts in which the members of a class are counted and told its size.
+PARTS = 32
 
 
 def elements(text: str | None, shingle: int) -> np.ndarray:
@@ -108,8 +112,7 @@ def band_keys(sampled: np.ndarray) -> np.ndarray:
 
 def _likely_pairs(placed: DataFrame, sampled: DataFrame) -> DataFrame:
     """The pairs (``a``, ``b``) of texts from different classes that share a bucket and agree in most
-    samples. Only these leave the tasks, each of which compares two blocks of a bucket. A pair
-    of similarity 0.8 agrees in too few samples once in some 12,000 times."""
+    samples. Only these leave the tasks, each of which compares two blocks of a bucket."""
     sizes = placed.groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / COMPARED).cast("int").alias("blocks"))
     rows = placed.join(sizes, "bucket").join(sampled, "id").withColumn(
         "block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")).withColumn(
@@ -141,16 +144,21 @@ def similarity(a: np.ndarray, b: np.ndarray, weights: np.ndarray) -> float:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, weights: np.ndarray, threshold: float) -> DataFrame:
-    """The pairs (``a``, ``b``) whose documents are similar enough."""
+    """The pairs (``a``, ``b``) whose documents agree in most samples and are similar enough."""
 
-    @F.arrow_udf("double")
+    def near(a: dict, b: dict) -> bool:
+        agree = np.frombuffer(a["samples"], np.uint8) == np.frombuffer(b["samples"], np.uint8)
+        return bool(agree.sum() >= LIKELY * len(agree)) and similarity(
+            np.frombuffer(a["elements"], np.uint32), np.frombuffer(b["elements"], np.uint32), weights) >= threshold
+
+    @F.arrow_udf("boolean")
     def similar(a: pa.Array, b: pa.Array) -> pa.Array:
-        read = lambda x: np.frombuffer(x, np.uint32)
-        return pa.array([similarity(read(x), read(y), weights) for x, y in zip(a.to_pylist(), b.to_pylist())], pa.float64())
+        return pa.array([near(x.as_py(), y.as_py()) for x, y in zip(a, b)], pa.bool_())
 
-    both = pairs.join(sets.select(F.col("id").alias("a"), F.col("elements").alias("of_a")), "a").join(
-        sets.select(F.col("id").alias("b"), F.col("elements").alias("of_b")), "b")
-    return both.where(similar(F.col("of_a"), F.col("of_b")) >= threshold).select("a", "b")
+    of = F.struct("elements", "samples")
+    both = pairs.join(sets.select(F.col("id").alias("a"), of.alias("of_a")), "a").join(
+        sets.select(F.col("id").alias("b"), of.alias("of_b")), "b")
+    return both.where(similar(F.col("of_a"), F.col("of_b"))).select("a", "b")
 
 
 def near_copy_classes(docs: DataFrame, threshold: float = 0.8, shingle: int = 5, text: str = "text",
@@ -194,9 +202,10 @@ def near_copy_classes(docs: DataFrame, threshold: float = 0.8, shingle: int = 5,
     slots = texts.where("bands IS NOT NULL").select(F.col("text_id").alias("id"), F.explode("bands").alias("bucket"))
     shared = slots.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
     buckets = keep(slots.join(shared, "bucket"), "near-copy-buckets")
-    sets = keep(docs.join(buckets.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]).select(
-        "id", element_sets(F.col("text")).alias("elements")), "near-copy-sets")
     ids = buckets.select("id").distinct()
+    sampled = texts.select(F.col("text_id").alias("id"), "samples")
+    sets = keep(docs.join(ids, "id", "left_semi").dropDuplicates(["id"]).select(
+        "id", element_sets(F.col("text")).alias("elements")).join(sampled, "id"), "near-copy-sets")
 
     before, classes = float("inf"), ids.withColumn("component", F.col("id"))
     for attempt in itertools.count():
@@ -211,7 +220,7 @@ def near_copy_classes(docs: DataFrame, threshold: float = 0.8, shingle: int = 5,
         before = left
         placed = placed.join(open_buckets.select("bucket"), "bucket")
         if last and left > FEW_PAIRS:
-            pairs = _likely_pairs(placed, texts.select(F.col("text_id").alias("id"), "samples"))
+            pairs = _likely_pairs(placed, sampled)
         elif last:
             other = placed.select("bucket", F.col("id").alias("b"), F.col("component").alias("other"))
             pairs = placed.withColumnRenamed("id", "a").join(other, "bucket").where("component < other")
@@ -229,8 +238,11 @@ def near_copy_classes(docs: DataFrame, threshold: float = 0.8, shingle: int = 5,
     named = texts.select("content", "text_id").join(classes.withColumnRenamed("id", "text_id"), "text_id", "left").select(
         "content", F.coalesce("component", "text_id").alias("class_id"))
     result = signed.select("id", "content").join(named, "content").groupBy("id").agg(F.min("class_id").alias("class_id"))
-    size = result.groupBy("class_id").agg(F.count(F.lit(1)).alias("class_size"))
-    return result.join(size, "class_id").select(F.col("id").alias(key), "class_id", "class_size")
+    # A class may hold a third of all documents, so its members meet its size in parts.
+    result = result.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(PARTS)))
+    size = result.groupBy("class_id", "part").agg(F.count(F.lit(1)).alias("n")).select(
+        "class_id", "part", F.sum("n").over(Window.partitionBy("class_id")).alias("class_size"))
+    return result.join(size, ["class_id", "part"]).select(F.col("id").alias(key), "class_id", "class_size")
 
 
 def drop_near_copies(docs: DataFrame, threshold: float = 0.8, text: str = "text", key: str = "doc_id") -> DataFrame:

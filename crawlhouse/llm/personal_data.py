@@ -197,19 +197,61 @@ def _accepted(candidate: Column, weights: dict[str, float]) -> Column:
                        lambda a, f: a + F.coalesce(F.element_at(table, f), F.lit(0.0))) > 0
 
 
+def _greatest_ends(spans: Column) -> Column:
+    """For each of the given spans, the greatest ``end`` among it and those before it."""
+    # Kept as text, as in _located.
+    summed = F.aggregate(spans, F.struct(F.lit(0).alias("end"), F.lit("").alias("ends")), lambda acc, s: F.struct(
+        F.greatest(acc["end"], s["end"]).alias("end"),
+        F.concat(acc["ends"], F.greatest(acc["end"], s["end"]).cast("string"), F.lit(",")).alias("ends")),
+        lambda acc: acc["ends"])
+    return F.transform(F.split(summed, ","), lambda end: end.try_cast("int"))
+
+
+def _bound(value: Column, use) -> Column:
+    """``use(value)`` with ``value`` bound to a lambda's variable, so that it is computed once."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def _apart(added: Column, base: Column) -> Column:
+    """The added spans that overlap no base span.
+
+    Both are put in one order, base spans by their start and added ones by their end: an added span is
+    overlapped if a base span before it in this order ends after its start."""
+
+    def event(at: Column, end: Column, span: Column) -> Column:
+        return F.struct(at.alias("at"), end.alias("end"), span.alias("span"))
+
+    nothing = F.lit(None).cast("struct<start:int,kind_order:int,end:int,kind:string>")
+    events = F.array_sort(F.concat(
+        F.transform(added, lambda s: event(s["end"] * 2 - 1, F.lit(0), s)),
+        F.transform(base, lambda s: event(s["start"] * 2, s["end"], nothing))))
+
+    def free(events: Column) -> Column:
+        pairs = F.arrays_zip(events.alias("event"), _greatest_ends(events).alias("reached"))
+        return F.transform(F.filter(pairs, lambda p: p["event"]["span"].isNotNull() & (p["reached"] <= p["event"]["span"]["start"])),
+                           lambda p: p["event"]["span"])
+
+    return F.when(F.size(added) > 0, _bound(events, free)).otherwise(added)
+
+
+def _spans(body: Column, weights: dict[str, float]) -> Column:
+    """``struct<base, all>`` of a text: the exact formats, and these with what the classifier adds beside them."""
+    added = F.transform(F.filter(matches(body, CANDIDATE), lambda c: _accepted(c, weights)),
+                        lambda c: _span(_candidate_kind(c["value"]), c))
+    return _bound(exact_spans(body), lambda base: F.struct(
+        base.alias("base"), F.array_sort(F.concat(base, _bound(added, lambda a: _apart(a, base)))).alias("all")))
+
+
 def find_spans(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with ``base_spans`` (the exact formats) and ``spans`` (these and what the span
     classifier adds beside them), arrays of (start, kind_order, end, kind) by start.
 
     A NULL or empty text has empty arrays. Repeated rows are judged alike; columns of
     the input with these names are replaced; an empty table stays empty."""
-    weights = learn(docs, text)
-    body = F.coalesce(F.col(text), F.lit(""))
-    added = F.transform(F.filter(matches(body, CANDIDATE), lambda c: _accepted(c, weights)),
-                        lambda c: _span(_candidate_kind(c["value"]), c))
-    found = docs.withColumn("base_spans", exact_spans(body))
-    apart = F.filter(added, lambda a: ~F.exists("base_spans", lambda b: (a["start"] < b["end"]) & (b["start"] < a["end"])))
-    return found.withColumn("spans", F.array_sort(F.concat("base_spans", apart)))
+    found = _spans(F.coalesce(F.col(text), F.lit("")), learn(docs, text))
+    rows = docs.select(F.struct(*[c for c in docs.columns if c.lower() not in ("base_spans", "spans")]).alias("doc"),
+                       found.alias("found"))
+    return rows.select("doc.*", F.col("found.base").alias("base_spans"), F.col("found.all").alias("spans"))
 
 
 def spans_text(spans: Column) -> Column:
@@ -217,30 +259,32 @@ def spans_text(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
+def _redacted(text: Column, spans: Column) -> Column:
+    """``text`` with each of ``spans`` replaced by its kind; of overlapping ones the first counts, stretched
+    to the end of the last."""
+    wide = F.encode(text, "UTF-32")
+    cut = lambda data, start, end: F.decode(F.substring(data, start * 4 + 1, (end - start) * 4), "UTF-32")
+
+    def replaced(found: Column) -> Column:
+        def piece(s: Column, i: Column) -> Column:
+            before = F.when(i == 0, F.lit(0)).otherwise(F.get(found["ends"], i - 1))
+            return F.when(s["start"] >= before, F.concat(cut(found["wide"], before, s["start"]), F.lit("<"), s["kind"], F.lit(">")))
+
+        last = F.get(found["ends"], F.size(found["spans"]) - 1)
+        return F.concat(F.array_join(F.transform(found["spans"], piece), ""),
+                        cut(found["wide"], last, F.octet_length(found["wide"]) / 4))
+
+    found = F.struct(spans.alias("spans"), _greatest_ends(spans).alias("ends"), wide.alias("wide"))
+    return F.when(F.size(spans) > 0, _bound(found, replaced)).otherwise(text)
+
+
 def redact(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with each found span of ``text`` replaced by its kind, as in ``<email>``; of
-    overlapping spans the first one counts, stretched to the end of the last.
-
-    The text is cut in its four-byte encoding, where a position is found at once, so
-    a long text with many spans takes linear time."""
-    found = find_spans(docs, text)
-    kind = "array<struct<start:int,end:int,kind:string>>"
-
-    def join(acc: Column, s: Column) -> Column:
-        own = F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))
-        previous = F.get(acc, F.size(acc) - 1)
-        stretched = F.struct(previous["start"].alias("start"), F.greatest(previous["end"], s["end"]).alias("end"),
-                             previous["kind"].alias("kind"))
-        return F.when(s["start"] < previous["end"],
-                      F.array_append(F.slice(acc, F.lit(1), F.size(acc) - 1), stretched)).otherwise(
-            F.array_append(acc, own))
-
-    merged = F.aggregate("spans", F.expr(f"CAST(array() AS {kind})"), join)
-    wide = F.encode(F.col(text), "UTF-32")
-    cut = lambda start, end: F.decode(F.substring(wide, start * 4 + 1, (end - start) * 4), "UTF-32")
-    pieces = F.transform("_merged", lambda s, i: F.concat(
-        cut(F.when(i == 0, F.lit(0)).otherwise(F.get("_merged", i - 1)["end"]), s["start"]),
-        F.lit("<"), s["kind"], F.lit(">")))
-    end = F.get("_merged", F.size("_merged") - 1)["end"]
-    clean = F.when(F.size("_merged") > 0, F.concat(F.array_join(pieces, ""), cut(end, F.length(text))))
-    return found.withColumn("_merged", merged).withColumn(text, F.coalesce(clean, F.col(text))).select(*docs.columns)
+    overlapping spans the first one counts, stretched to the end of the last. All other columns stay,
+    whatever their names; a NULL text stays NULL, and an empty table empty.
+
+    The text is cut in its four-byte encoding, where a position is found at once."""
+    found = _spans(F.coalesce(F.col(text), F.lit("")), learn(docs, text))["all"]
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), found.alias("spans"))
+    clean = _redacted(F.col(f"doc.{text}"), F.col("spans"))
+    return rows.select(*[(clean if c == text else F.col(f"doc.{c}")).alias(c) for c in docs.columns])

@@ -125,6 +125,21 @@ def test_language_of_held_out_rows(spark):
     assert not found[1000].accepted and found[0].accepted
 
 
+def test_only_letters_make_words_and_marks_stay_with_them():
+    assert all(language.ngram_counts(t) is None for t in ("½ ² ①", "Ⅷ", "\u263a\ufe0f", "12_34"))
+    same = lambda a, b: (language.ngram_counts(a) == language.ngram_counts(b)).all()
+    assert same("हिन्दी", "½ हिन्दी!") and not same("हिन्दी", "ह न द")
+    assert same("e\u0301t\u00e9 \u263a\ufe0f x", "E\u0301t\u00e9 x")
+
+
+def test_language_of_long_texts_and_own_columns(spark):
+    rows = [(i, text, lang, "own", "own") for i, (text, lang) in enumerate(
+        [("the cat and the dog " * 3, "en"), ("el gato y el perro " * 3, "es")] * 10 + [("el gato y el perro " * 100_000, None)])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, score string, found string")
+    found = {r.doc_id: r for r in language.identify(docs).collect()}
+    assert found[20].lang_pred == "es" and isinstance(found[20].score, float)
+
+
 def test_language_rejects_what_is_far_from_all(spark):
     docs = spark.createDataFrame([(i, "the cat and the dog", "en") for i in range(9)], "doc_id long, text string, lang string")
     model = language.fit_languages(docs)
@@ -205,6 +220,16 @@ def test_labelers_add_secrets_and_redaction_removes_all(spark):
     assert [r.text for r in rows[30:]] == texts[30:] and rows[0].kind == "own"
 
 
+def test_redaction_of_many_and_overlapping_spans(spark):
+    # Made-up addresses and numbers; the second text's phone and card formats overlap.
+    many = " ".join(f"a.{i}@mail.example.com, 192.0.2.{i % 250};" for i in range(10_000))
+    texts = [many, "call +4539578763621486 now", None]
+    rows = personal_data.redact(table(spark, texts, spans="own", base_spans="own")).orderBy("doc_id").collect()
+    assert rows[0].text == " ".join(["<email>, <ip>;"] * 10_000)
+    assert re.fullmatch("call (<phone>|[+]<card>) now", rows[1].text) and rows[2].text is None
+    assert {(r.spans, r.base_spans) for r in rows} == {("own", "own")}
+
+
 # --- near copies ------------------------------------------------------------------------------------
 
 def test_near_copies_form_classes(spark):
@@ -251,6 +276,33 @@ def test_every_remaining_pair_is_compared(spark, monkeypatch):
     assert {r[1] for r in at_once} == {0}
 
 
+def test_classes_around_the_threshold_do_not_depend_on_the_number_of_pairs(spark, monkeypatch):
+    rng = random.Random(16)
+    texts = []
+    for _ in range(12):
+        base = made_words(rng, 300)
+        for changes in rng.choices(range(2, 9), k=6):  # pairs of these have similarities of 0.6 to 0.9
+            changed = list(base)
+            for at in rng.sample(range(300), changes):
+                changed[at] = "".join(rng.choices("klmn", k=6))
+            texts.append(" ".join(changed))
+    docs = table(spark, texts)
+    found = []
+    for few in (0, 100_000):
+        monkeypatch.setattr(near_copies, "FEW_PAIRS", few)
+        found.append(sorted(tuple(r) for r in near_copies.near_copy_classes(docs).collect()))
+    assert found[0] == found[1] and 12 < len({r[1] for r in found[0]}) < len(texts)
+
+
+def test_near_copies_of_repeated_keys_and_long_texts(spark):
+    rng = random.Random(17)
+    long = made_words(rng, 60_000)
+    texts = [" ".join(long), " ".join([*long[:30_000], "changed", *long[30_001:]]), "one two three four five six"]
+    docs = table(spark, texts)
+    found = {tuple(r) for r in near_copies.near_copy_classes(docs.unionByName(docs)).collect()}
+    assert found == {(0, 0, 2), (1, 0, 2), (2, 2, 1)}
+
+
 # --- repeated passages ------------------------------------------------------------------------------
 
 def plain_cut(texts, window):

@@ -93,6 +93,22 @@ def test_page_extraction_and_odd_pages(spark, labeller):
     assert pages.extract(table.limit(0), labeller=labeller).count() == 0
 
 
+def test_pages_without_a_closed_head_and_nested_hidden_elements(labeller):
+    article = "<article><h1>A title</h1><p>The first words of it.<p>More words follow here.</article>"
+    wanted = "A title\nThe first words of it.\nMore words follow here."
+    heads = ["<html><head><title>No &amp; text</title>", "<title>No</title><meta charset=utf-8><style>p {}</style>",
+             "<html><head><noscript><p>No</p></noscript></head><body>", "<html><head><body>",
+             "<body><object><object>no</object>no</object>", "<svg><g/><svg>no</svg>no</svg>", "<body><svg/>"]
+    assert pages.main_texts(labeller, [head + article for head in heads]) == [wanted] * len(heads)
+
+
+def test_deeply_nested_pages_take_little_memory(labeller):
+    html = "<article><p>The first words of it." + "<div>" * 50_000 + "<p>The last words of it."
+    assert pages.main_texts(labeller, [html]) == ["The first words of it.\nThe last words of it."]
+    blocks = pages.blocks_of("".join(f"<div class='b{'ox' * (i % 50)}'>words" for i in range(50_000)))
+    assert len(blocks) == 50_000 and sum(len(path) for path, _, _ in blocks) < 5_000_000
+
+
 RULES = {"net/": "block", "example.net/en/": "allow", "org/fr/": "allow"}
 
 
