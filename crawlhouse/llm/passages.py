@@ -1,11 +1,13 @@
 """Removal of passages that an earlier document already holds.
 
-Short phrases chosen by content point out where documents may share a passage. Those
-that recur are compiled into Aho-Corasick automata, one per batch of documents with the
-phrases that these hold, so that every document is streamed through one automaton
-however large the corpus; the whole windows around the occurrences are then compared."""
+Every document names short phrases, chosen by content, so that documents which share a
+passage name the same ones. Those that several documents name are confirmed as recurring and
+compiled into Aho-Corasick automata, in shards of bounded size. Each batch of documents is streamed
+through the automata of its phrases; what they locate says which whole windows to compare."""
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import ahocorasick
 import numpy as np
 import pyarrow as pa
@@ -17,6 +19,10 @@ from crawlhouse.llm.words import BASES, sequence_hashes, word_hashes, word_spans
 from crawlhouse.sources import tables
 
 PHRASE = 10
+#: Documents that share automata, and bytes of phrases in each automaton.
+BATCH, SHARD = 512, 1 << 20
+#: A key with more than this share of all rows is frequent; there can't be more than its inverse.
+FREQUENT = 0.001
 
 
 def _sliding_least(x: np.ndarray, width: int) -> np.ndarray:
@@ -45,31 +51,53 @@ class Text:
         return sequence_hashes(self.hashes(), PHRASE).view(np.int64)
 
 
-def _marked(texts: list[Text], recurring: list[np.ndarray], window: int) -> list[np.ndarray]:
-    """Starts of the windows of each text that may recur."""
-    automaton, phrases = ahocorasick.Automaton(), [t.phrases() for t in texts]
-    known: set[int] = set()
-    for text, own, wanted in zip(texts, phrases, recurring):
-        for at in np.flatnonzero(np.isin(own, wanted)):
-            if int(own[at]) not in known:
-                known.add(int(own[at]))
-                # A byte is a character here, and the spaces hold a phrase to whole words.
-                words = text.data[text.starts[at]:text.ends[at + PHRASE - 1]].decode("latin-1")
-                automaton.add_word(f" {words} ", len(words))
-    automaton.make_automaton()
-    result = []
-    for text, own, wanted in zip(texts, phrases, recurring):
-        found = [end - length for end, length in automaton.iter(f" {text.data.decode('latin-1')} ")] if known else []
-        at = np.searchsorted(text.starts, np.array(found, np.int64) - 1)
-        edges = np.zeros(len(text) + 2, np.int64)
-        np.add.at(edges, np.maximum(at - (window - PHRASE), 0), 1)
-        np.add.at(edges, at + 1, -1)
-        holds = np.cumsum(edges)[:len(text) - window + 1] > 0
-        # Equal windows have the same least phrase, so only one whose least phrase recurs can recur.
-        result.append(np.flatnonzero(holds & np.isin(_sliding_least(own, window - PHRASE + 1), wanted)))
+def _automata(phrases: Iterable[bytes]) -> Iterator[ahocorasick.Automaton]:
+    """Automata that find all phrases between them."""
+    automaton, size = ahocorasick.Automaton(), 0
+    for phrase in phrases:
+        # A byte is a character here, and the spaces hold a phrase to whole words.
+        automaton.add_word(f" {phrase.decode('latin-1')} ", len(phrase))
+        size += len(phrase)
+        if size >= SHARD:
+            automaton.make_automaton()
+            yield automaton
+            automaton, size = ahocorasick.Automaton(), 0
+    if size:
+        automaton.make_automaton()
+        yield automaton
+
+
+def _marked(texts: list[Text], recurring: Iterable[bytes], window: int) -> list[np.ndarray]:
+    """Starts of the windows of each text that may recur: those whose least phrase the automata locate."""
+    located = [np.zeros(len(text) - PHRASE + 1, bool) for text in texts]
+    for automaton in _automata(recurring):
+        for text, here in zip(texts, located):
+            found = [end - length - 1 for end, length in automaton.iter(f" {text.data.decode('latin-1')} ")]
+            here[np.searchsorted(text.starts, found)] = True
+    width, result = window - PHRASE + 1, []
+    for text, here in zip(texts, located):
+        order = text.phrases()
+        known = np.where(here, order, np.iinfo(np.int64).max)
+        result.append(np.flatnonzero(_sliding_least(order, width) == _sliding_least(known, width)))
     return result
 
 
+def _recurring(rows: DataFrame, on: list[str], name: str) -> DataFrame:
+    """``rows`` whose ``on`` stands under several ids, with the ``first`` of these.
+
+    The rows of frequent keys stay where they are and meet these keys by broadcast, 1,000 pairs
+    of numbers at most; all others meet theirs in a shuffle."""
+    many = rows.count() * FREQUENT
+    keys = tables.materialize(
+        rows.groupBy(*on).agg(F.min("id").alias("first"), F.max("id").alias("last"), F.count(F.lit(1)).alias("n"))
+        .where("first < last").drop("last"), session.fresh_dir(rows.sparkSession, name))
+    frequent = F.broadcast(keys.where(F.col("n") > many).select(F.xxhash64(*on).alias("key"), "first"))
+    marked = rows.withColumn("key", F.xxhash64(*on))
+    others = marked.join(frequent, "key", "left_anti").join(keys.where(F.col("n") <= many), on)
+    columns = [*rows.columns, "first"]
+    return marked.join(frequent, "key").select(columns).unionByName(others.select(columns))
+
+
 def repeated_windows(docs: DataFrame, window: int = 50) -> DataFrame:
     """(``id``, ``starts``, ``copy``): where the windows of each document start that an earlier one
     holds too, or that the whole text is a copy of an earlier one. ``docs`` has ``id`` and ``text``."""
@@ -79,30 +107,29 @@ def repeated_windows(docs: DataFrame, window: int = 50) -> DataFrame:
 
     def chosen(batches):
         for batch in batches:
-            ids, phrases = [], []
             for key, value in zip(batch.column(0).to_pylist(), batch.column(1)):
                 text = Text(value.as_py())
                 if len(text) >= window:
-                    phrases.append(np.unique(_sliding_least(text.phrases(), window - PHRASE + 1)))
-                    ids.append(np.full(len(phrases[-1]), key))
-            if ids:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(ids)), pa.array(np.concatenate(phrases))],
-                                                 ["id", "phrase"])
+                    order = text.phrases()
+                    values, at = np.unique(order, return_index=True)
+                    at = at[np.isin(values, _sliding_least(order, window - PHRASE + 1))]
+                    words = [text.data[a:b] for a, b in zip(text.starts[at], text.ends[at + PHRASE - 1])]
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(at), key)), pa.array(words, pa.binary())],
+                                                     ["id", "phrase"])
 
     # A copy of a whole text adds no passage, and all its windows repeat.
     contents = docs.select("id", F.md5("text").alias("content"))
     first = contents.groupBy("content").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
     copies = keep(contents.join(first, "content").where("id > first").select("id").distinct(), "passage-copies")
-    phrases = keep(docs.mapInArrow(chosen, "id long, phrase long").join(copies, "id", "left_anti"), "passage-phrases")
-    recurring = phrases.groupBy("phrase").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    held = phrases.join(recurring.select("phrase"), "phrase").groupBy("id").agg(F.collect_set("phrase").alias("phrases"))
+    phrases = keep(docs.mapInArrow(chosen, "id long, phrase binary").join(copies, "id", "left_anti"), "passage-phrases")
+    held = _recurring(phrases, ["phrase"], "recurring-phrases").groupBy("id").agg(F.collect_set("phrase").alias("phrases"))
 
     def located(batches):
         for batch in batches:
-            for start in range(0, batch.num_rows, 2048):
-                ids, texts, wanted = (c.slice(start, 2048).to_pylist() for c in batch.columns)
+            for start in range(0, batch.num_rows, BATCH):
+                ids, texts, phrases = (c.slice(start, BATCH).to_pylist() for c in batch.columns)
                 texts = [Text(t) for t in texts]
-                marked = _marked(texts, [np.array(w, np.int64) for w in wanted], window)
+                marked = _marked(texts, set().union(*phrases), window)
                 hashes = [[sequence_hashes(t.hashes(base), window, base)[at].view(np.int64) for t, at in zip(texts, marked)]
                           for base in BASES]
                 columns = [np.repeat(np.array(ids, np.int64), [len(at) for at in marked]),
@@ -111,8 +138,8 @@ def repeated_windows(docs: DataFrame, window: int = 50) -> DataFrame:
 
     windows = keep(docs.join(held.hint("shuffle_hash"), "id").select("id", "text", "phrases").mapInArrow(
         located, "id long, start int, a long, b long"), "passage-windows")
-    first = windows.groupBy("a", "b").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    repeats = windows.join(first, ["a", "b"]).where("id > first").groupBy("id").agg(F.collect_set("start").alias("starts"))
+    repeats = _recurring(windows, ["a", "b"], "recurring-windows").where("id > first").groupBy("id").agg(
+        F.collect_set("start").alias("starts"))
     return keep(repeats.withColumn("copy", F.lit(False)).unionByName(copies.select(
         "id", F.array().cast("array<int>").alias("starts"), F.lit(True).alias("copy"))), "passage-repeats")
 
