@@ -7,7 +7,7 @@ reads only blocks whose bounds meet its windows of wanted scores. Each search mo
 however many anchors there are: anchors stream past a block in small batches."""
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -16,12 +16,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crawlhouse import session
+from crawlhouse.llm.blocks import Answer, matrix, stream_past
 from crawlhouse.llm.vectors import finite
 from crawlhouse.sources import tables
 
 #: Rows of a block are ``2 ** BLOCK_BITS``; one task compares as many boxes at a time.
 BLOCK_BITS = 12
-STEP = 256
 LEAST, GREATEST = -(2 ** 63), 2 ** 63 - 1
 ASKED = "id long, label long, vector array<long>, low array<long>, high array<long>"
 
@@ -53,42 +53,6 @@ def products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return a @ b.T
 
 
-def matrix(column: pa.Array) -> np.ndarray:
-    """Equally long lists as the rows of a matrix."""
-    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
-
-
-Answer = Callable[[pa.RecordBatch], pa.RecordBatch]
-
-
-def stream_past(standing: DataFrame, moving: DataFrame, key: str, prepare: Callable[[pa.Table], Answer],
-                schema: str) -> DataFrame:
-    """For each ``key``, ``prepare`` its standing rows once and give the moving rows to the result, batch by batch.
-
-    Both sides are dealt by ``key`` and sorted so that standing rows come first; a task
-    holds the standing rows of one key and one batch of moving ones."""
-    both = standing.withColumn("moves", F.lit(False)).unionByName(
-        moving.withColumn("moves", F.lit(True)), allowMissingColumns=True)
-    tasks = int(standing.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, parts, answer = None, [], None
-        for batch in batches:
-            keys, moves = (batch.column(c).to_numpy(zero_copy_only=False) for c in (key, "moves"))
-            turns = np.flatnonzero((keys[1:] != keys[:-1]) | (moves[1:] != moves[:-1])) + 1
-            for start, end in zip([0, *turns], [*turns, len(keys)]):
-                piece = batch.slice(start, end - start)
-                if not moves[start]:
-                    parts = [*parts, piece] if keys[start] == current else [piece]
-                    current, answer = keys[start], None
-                elif keys[start] == current:
-                    answer = answer or prepare(pa.Table.from_batches(parts))
-                    for at in range(0, piece.num_rows, STEP):
-                        yield answer(piece.slice(at, STEP))
-
-    return both.repartition(tasks, key).sortWithinPartitions(key, "moves").mapInArrow(run, schema)
-
-
 def _stored(rows: DataFrame, name: str) -> DataFrame:
     return tables.materialize(rows, session.fresh_dir(rows.sparkSession, name))
 

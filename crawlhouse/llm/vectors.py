@@ -1,7 +1,7 @@
 """Nearest vectors: a set of query rows searched against all rows, block by block.
 
-Rows and queries are dealt into blocks of bounded size, and each pair of blocks is
-one group for a search function; only the best few rows of each query leave it.
+Rows are dealt into blocks of bounded size, each indexed once. The queries stream past every
+block in small batches, and only the best few rows of each query leave it.
 Copies of a vector are one row with its smallest ids, so any number of them costs one
 comparison."""
 from __future__ import annotations
@@ -11,19 +11,22 @@ import math
 from collections.abc import Callable
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crawlhouse import session
+from crawlhouse.llm.blocks import Answer, matrix, stream_past
 from crawlhouse.sources import tables
 
-#: (row vectors, query vectors, how many) -> for each query, indices of rows that may be among its best.
-Search = Callable[[np.ndarray, np.ndarray, int], list[np.ndarray]]
+#: (query vectors, how many) -> for each query, indices of rows that may be among its best.
+Search = Callable[[np.ndarray, int], list[np.ndarray]]
+#: Row vectors -> a search among them.
+Index = Callable[[np.ndarray], Search]
 #: (row vectors, query vector) -> exact scores.
 Score = Callable[[np.ndarray, np.ndarray], list]
 
-ROW_BLOCK, QUERY_BLOCK = 16_384, 2_048
+ROW_BLOCK = 16_384
 
 
 def finite(vector: Column) -> Column:
@@ -32,20 +35,12 @@ def finite(vector: Column) -> Column:
         vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
 
 
-def _matrix(vectors: pd.Series, width: int) -> np.ndarray:
-    """Vectors as rows; a shorter one is filled up with zeros."""
-    first = vectors.iloc[0]
-    out = np.zeros((len(vectors), width), np.asarray(first).dtype)
-    for row, vector in zip(out, vectors):
-        row[:len(vector)] = vector
-    return out
-
-
-def search_blocks(vectors: DataFrame, is_query: Column, k: int, search: Search, score: Score, score_type: str,
-                  row_block: int = ROW_BLOCK, query_block: int = QUERY_BLOCK) -> DataFrame:
+def search_blocks(vectors: DataFrame, is_query: Column, k: int, index: Index, score: Score, score_type: str,
+                  row_block: int = ROW_BLOCK) -> DataFrame:
     """The ``k`` best rows of each query row but itself: (``query_id``, ``rank``, ``vec_id``, ``score``).
 
-    ``vectors`` has ``vec_id`` and ``vector``. Equal scores go to the smaller ``vec_id``."""
+    ``vectors`` has ``vec_id`` and ``vector``; shorter vectors are filled up with zeros. Equal scores go to the
+    smaller ``vec_id``."""
     spark, best = vectors.sparkSession, k + 1
     by_vector = Window.partitionBy("vector").orderBy("vec_id")
     members = vectors.where("vec_id IS NOT NULL").select("vec_id", "vector").distinct()
@@ -54,28 +49,28 @@ def search_blocks(vectors: DataFrame, is_query: Column, k: int, search: Search,
         .groupBy("vector").agg(F.array_sort(F.collect_list("vec_id")).alias("ids")), session.fresh_dir(spark, "vectors"))
     asked = tables.materialize(members.where(is_query), session.fresh_dir(spark, "vector-queries"))
     queries = asked.groupBy("vector").agg(F.min("vec_id").alias("query"))
-    row_blocks = max(1, math.ceil(rows.count() / row_block))
-    query_blocks = max(1, math.ceil(queries.count() / query_block))
-
-    def dealt(df: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
-        return df.withColumn(own, F.pmod(F.xxhash64("vector"), F.lit(own_blocks)).cast("int")).withColumn(
-            other, F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))))
-
-    def found(rows: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
-        result = []
-        if len(rows) and len(queries):
-            width = max(max(map(len, rows.vector)), max(map(len, queries.vector)))
-            x, q = _matrix(rows.vector, width), _matrix(queries.vector, width)
-            ids = rows.ids.to_numpy()
-            for query, vector, near in zip(queries["query"], q, search(x, q, best)):
+    count, width = rows.agg(F.count(F.lit(1)), F.max(F.size("vector"))).first()
+    blocks = max(1, math.ceil(count / row_block))
+    number = vectors.schema["vector"].dataType.elementType
+    filled = F.concat("vector", F.array_repeat(F.lit(0).cast(number), F.lit(width or 0) - F.size("vector"))).alias("vector")
+
+    def prepare(block: pa.Table) -> Answer:
+        x, ids = matrix(block.column("vector").combine_chunks()), block.column("ids").to_pylist()
+        search = index(x)
+
+        def answer(queries: pa.RecordBatch) -> pa.RecordBatch:
+            q, result = matrix(queries.column("vector")), []
+            for query, vector, near in zip(queries.column("query").to_pylist(), q, search(q, best)):
                 scored = [(-s, i) for s, j in zip(score(x[near], vector), near) for i in ids[j]]
                 result += [(query, i, -s) for s, i in heapq.nsmallest(best, scored)]
-        return pd.DataFrame(result, columns=["query", "vec_id", "score"])
+            return pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*result)], ["query", "vec_id", "score"])
+
+        return answer
 
-    pair = ["row_block", "query_block"]
-    hits = dealt(rows, "row_block", row_blocks, "query_block", query_blocks).groupBy(pair).cogroup(
-        dealt(queries, "query_block", query_blocks, "row_block", row_blocks).groupBy(pair)).applyInPandas(
-        found, f"query long, vec_id long, score {score_type}")
+    own_block = F.pmod(F.xxhash64("vector"), F.lit(blocks)).cast("int").alias("block")
+    every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block")
+    hits = stream_past(rows.select("ids", filled, own_block), queries.select("query", filled, every_block), "block", prepare,
+                       f"query long, vec_id long, score {score_type}")
     order = [F.desc("score"), F.asc("vec_id")]
     top = hits.withColumn("rank", F.row_number().over(Window.partitionBy("query").orderBy(*order))).where(
         F.col("rank") <= best).drop("rank")
@@ -143,7 +138,7 @@ def _cosines(x: np.ndarray, q: np.ndarray) -> list[float]:
 
 def nearest_by_cosine(vectors: DataFrame, is_query: Column, k: int = 5, trees: int = 12, leaf: int = 64,
                       share: float = 0.65, key: str = "vec_id", vector: str = "embedding",
-                      row_block: int = ROW_BLOCK, query_block: int = QUERY_BLOCK) -> DataFrame:
+                      row_block: int = ROW_BLOCK) -> DataFrame:
     """Approximate nearest neighbours by cosine: (``query_id``, ``rank``, ``vec_id``, ``score``).
 
     Each block of rows gets its own forest; a query gathers the leaves nearest to it
@@ -157,18 +152,23 @@ def nearest_by_cosine(vectors: DataFrame, is_query: Column, k: int = 5, trees: i
     usable = vectors.where(finite(F.col(vector)) & F.exists(vector, lambda x: x != 0)).select(
         F.col(key).alias("vec_id"), body.alias("vector"))
 
-    def search(x: np.ndarray, q: np.ndarray, best: int) -> list[np.ndarray]:
+    def index(x: np.ndarray) -> Search:
         unit = x / np.linalg.norm(x, axis=1, keepdims=True)
-        q = q / np.linalg.norm(q, axis=1, keepdims=True)
-        near = []
-        for vector, rows in zip(q, ProjectionForest(unit, trees, leaf).search(q, share)):
-            cosines = unit[rows] @ vector
-            if len(rows) > best:  # what ties with the last one, up to rounding, is scored too
-                rows = rows[cosines >= np.partition(cosines, -best)[-best] - 1e-12]
-            near.append(rows)
-        return near
+        forest = ProjectionForest(unit, trees, leaf)
+
+        def search(q: np.ndarray, best: int) -> list[np.ndarray]:
+            q = q / np.linalg.norm(q, axis=1, keepdims=True)
+            near = []
+            for vector, rows in zip(q, forest.search(q, share)):
+                cosines = unit[rows] @ vector
+                if len(rows) > best:  # what ties with the last one, up to rounding, is scored too
+                    rows = rows[cosines >= np.partition(cosines, -best)[-best] - 1e-12]
+                near.append(rows)
+            return near
+
+        return search
 
-    return search_blocks(usable, is_query, k, search, _cosines, "double", row_block, query_block)
+    return search_blocks(usable, is_query, k, index, _cosines, "double", row_block)
 
 
 # --- integer inner product, by vector approximation -------------------------------------------------
@@ -214,8 +214,7 @@ class ApproximationFile:
 
 
 def top_by_product(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 256, bits: int = 5,
-                   key: str = "vec_id", vector: str = "embedding", row_block: int = ROW_BLOCK,
-                   query_block: int = QUERY_BLOCK) -> DataFrame:
+                   key: str = "vec_id", vector: str = "embedding", row_block: int = ROW_BLOCK) -> DataFrame:
     """Exact highest inner products of vectors quantised to ``floor(scale * x)``:
     (``query_id``, ``rank``, ``vec_id``, ``score`` long). Scores must fit a long.
 
@@ -223,5 +222,5 @@ def top_by_product(vectors: DataFrame, is_query: Column, k: int = 5, scale: int
     copies, few rows and an empty table are treated as in ``nearest_by_cosine``."""
     whole = F.transform(vector, lambda x: F.floor(x.cast("double") * scale).cast("long"))
     usable = vectors.where(finite(F.col(vector))).select(F.col(key).alias("vec_id"), whole.alias("vector"))
-    return search_blocks(usable, is_query, k, lambda x, q, best: ApproximationFile(x, bits).best(q, best),
-                         lambda x, q: (x @ q).tolist(), "long", row_block, query_block)
+    return search_blocks(usable, is_query, k, lambda x: ApproximationFile(x, bits).best,
+                         lambda x, q: (x @ q).tolist(), "long", row_block)

@@ -33,7 +33,7 @@ def expected(rows, score, k=5):
 
 def test_integer_products_are_exact(spark, made_vectors):
     rows = [*made_vectors, (1250, [0.0] * 24, "", "")]
-    found = vectors.top_by_product(vector_table(spark, rows), F.col("vec_id") % 50 == 0, row_block=200, query_block=7)
+    found = vectors.top_by_product(vector_table(spark, rows), F.col("vec_id") % 50 == 0, row_block=200)
     whole = lambda v: np.floor(v * 256).astype(np.int64)
     want = {(q, rank, i, -s) for q, best in expected(rows, lambda a, b: int(whole(a) @ whole(b))).items()
             for rank, (s, i) in enumerate(best, 1)}
