@@ -107,15 +107,17 @@ def repeated_windows(docs: DataFrame, window: int = 50) -> DataFrame:
 
     def chosen(batches):
         for batch in batches:
+            ids, phrases = [], []
             for key, value in zip(batch.column(0).to_pylist(), batch.column(1)):
                 text = Text(value.as_py())
                 if len(text) >= window:
                     order = text.phrases()
                     values, at = np.unique(order, return_index=True)
                     at = at[np.isin(values, _sliding_least(order, window - PHRASE + 1))]
-                    words = [text.data[a:b] for a, b in zip(text.starts[at], text.ends[at + PHRASE - 1])]
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(at), key)), pa.array(words, pa.binary())],
-                                                     ["id", "phrase"])
+                    phrases += [text.data[a:b] for a, b in zip(text.starts[at].tolist(), text.ends[at + PHRASE - 1].tolist())]
+                    ids.append(np.full(len(at), key))
+            if ids:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(ids)), pa.array(phrases, pa.binary())], ["id", "phrase"])
 
     # A copy of a whole text adds no passage, and all its windows repeat.
     contents = docs.select("id", F.md5("text").alias("content"))
