@@ -44,17 +44,27 @@ def star_orphan_check(spark: SparkSession, root: str) -> DataFrame:
 def column_violations(staging: DataFrame) -> DataFrame:
     """Every staged crawl row with its column-limit violations, in a fixed order
     (lengths in code points; absent or NULL values never violate)."""
-    payload = J.fields(F.col("_marked"), "authorMeta", *[key for _, key in INT_COUNTERS])
-    p = staging.withColumn("_marked", J.marked("raw_json")).withColumn("_v", F.struct(*[v.alias(k) for k, v in payload.items()]))
+    counters = ", ".join(f"{key} string" for _, key in INT_COUNTERS)
+    p = staging.withColumn("_plain", F.from_json("raw_json", f"authorMeta struct<name: string>, {counters}"))
+    # Marking a payload is slow, so only those are marked that don't keep all limits whatever the types of their values. Numbers
+    # and lists as names are among them: a plain read alters their length.
+    name = F.col("_plain.authorMeta.name")
+    keeps = (F.length(name) <= 255) & ~name.rlike(r"^[-0-9\[{]")
+    for _, key in INT_COUNTERS:
+        keeps &= F.col(f"_plain.{key}").try_cast("double").between(INT_MIN, INT_MAX)
+    p = p.withColumn("_marked", F.when(~F.coalesce(keeps, F.lit(False)), J.marked("raw_json"))).withColumn(
+        "_v", J.read_object(F.col("_marked"), "authorMeta", *[key for _, key in INT_COUNTERS]))
     reasons = [F.when(F.length(c) > n, F.lit(code)) for code, c, n in COLUMN_LIMITS]
     reasons.append(F.when(F.col("raw_json").isNotNull() & ~J.is_json_text("raw_json"), F.lit("raw_json_invalid")))
-    name = J.fields(F.col("_v.authorMeta"), "name")["name"]
-    reasons.append(F.when(F.length(J.text_of(name)) > 255, F.lit("author_name_too_long")))
+    p = p.withColumn("_name", J.fields(F.col("_v.~authorMeta"), "name")["name"])
+    reasons.append(F.when(F.length(J.text_of(F.col("_name"))) > 255, F.lit("author_name_too_long")))
     for code, key in INT_COUNTERS:
-        x = F.col(f"_v.{key}")
+        x = F.col(f"_v.~{key}")
         number = F.when(J.is_number(x), F.substring(x, 2, 2**31 - 1).try_cast("double"))
         reasons.append(F.when((number < INT_MIN) | (number > INT_MAX), F.lit(code)))
-    return p.withColumn("reasons", F.array_compact(F.array(*reasons))).drop("_v", "_marked")
+    # Exploding a single list keeps a filter on the reasons from reading each payload again for every reason.
+    found = F.explode(F.array(F.array_compact(F.array(*reasons))))
+    return p.select(*staging.columns, found.alias("reasons"))
 
 
 def staging_column_check(staging: DataFrame, out_dir: str | None = None) -> DataFrame:

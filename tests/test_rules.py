@@ -169,6 +169,19 @@ def test_long_author_name_rejected(spark):
     assert got[1] == ["author_name_too_long"] and got[2] == []
 
 
+def test_column_check_reads_each_payload_once(spark, capsys):
+    # made-up payloads; the values of the first keep every limit, those of the others have unusual types
+    payloads = [item("7000000000000000006"), '{"authorMeta": {"name": 1.%s}}' % ("0" * 300), '{"diggCount": 3000000000, "shareCount": "3000000000"}',
+                '{"diggCount": 3000000000, "diggCount": 1}', '{"commentCount": -3e9, "collectCount": null}', '{"diggCount": 3000000000} x']
+    rows = crawl_rows(spark, [(i, "d", T0, None, p, "/l/a.json", False) for i, p in enumerate(payloads)])
+    rejected = quality.staging_column_check(rows)
+    assert {r.stage_id: r.reasons for r in rejected.collect()} == {
+        1: ["author_name_too_long"], 2: ["digg_out_of_range"], 4: ["comment_out_of_range"], 5: ["raw_json_invalid"]}
+    capsys.readouterr()
+    rejected.explain()
+    assert capsys.readouterr().out.count('"~$1"') == 1
+
+
 @settings(max_examples=25, deadline=None)
 @given(st.lists(st.tuples(st.integers(0, 4), st.one_of(st.none(), st.integers(0, 9)), st.integers(0, 9)),
                 min_size=1, max_size=30), st.integers(1, 4))
