@@ -23,6 +23,8 @@ from crawlhouse.sources.landing import file_system
 
 PageFetcher = Callable[[str, int, int], list[str]]
 ITEM_SCHEMA = "run_id string, dataset_id string, pos bigint, item string"
+#: A task hands its pages on when they hold this much, however many it has to fetch.
+HELD_BYTES = 8 << 20
 
 
 def finished_runs(runs: DataFrame) -> DataFrame:
@@ -49,21 +51,26 @@ def read_datasets(manifest: DataFrame, fetch_page: PageFetcher, page_size: int =
     n = partitions or max(1, manifest.sparkSession.sparkContext.defaultParallelism)
     p = p.repartition(n, "dataset_id", "offset")
 
+    schema = pa.schema([("run_id", pa.string()), ("dataset_id", pa.string()), ("pos", pa.int64()), ("item", pa.string())])
+
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
         for batch in batches:
-            cols = batch.to_pydict()
-            out = {"run_id": [], "dataset_id": [], "pos": [], "item": []}
-            for run_id, ds, off, lim, last in zip(*(cols[c] for c in ("run_id", "dataset_id", "offset", "limit", "last"))):
+            for run_id, ds, off, lim, last in zip(*(batch.column(c).to_pylist() for c in ("run_id", "dataset_id", "offset", "limit", "last"))):
                 while items := fetch_page(ds, off, lim):
-                    out["run_id"] += [run_id] * len(items)
-                    out["dataset_id"] += [ds] * len(items)
-                    out["pos"] += range(off, off + len(items))
-                    out["item"] += items
+                    n = len(items)
+                    held.append(pa.RecordBatch.from_arrays(
+                        [pa.array([run_id] * n, pa.string()), pa.array([ds] * n, pa.string()),
+                         pa.array(range(off, off + n), pa.int64()), pa.array(items, pa.string())], schema=schema))
+                    size += held[-1].nbytes
+                    if size >= HELD_BYTES:
+                        yield pa.concat_batches(held)
+                        held, size = [], 0
                     if not last:
                         break
                     off += lim
-            yield pa.RecordBatch.from_pydict(out, schema=pa.schema([
-                ("run_id", pa.string()), ("dataset_id", pa.string()), ("pos", pa.int64()), ("item", pa.string())]))
+        if held:
+            yield pa.concat_batches(held)
 
     return p.mapInArrow(fetch, ITEM_SCHEMA)
 

@@ -290,6 +290,21 @@ def test_datasets_are_read_to_their_end(spark, tmp_path):
         (run, i, f'{{"n": {i}}}') for run in ("r1", "r2", "r3") for i in range(120))
 
 
+def test_pages_are_handed_on_before_all_are_fetched(spark):
+    from crawlhouse.sources import datasets
+    runs = spark.createDataFrame([("r1", "d1", 400)], "run_id string, dataset_id string, item_count bigint")
+
+    def fetch_page(dataset, offset, limit):  # made-up items of a megabyte each, which tell the memory in use
+        with open("/proc/self/statm") as statm:
+            used = int(statm.read().split()[1]) * 4096 >> 20
+        return [str(used).ljust((1 << 20) + i) for i in range(limit)] if offset < 400 else []
+
+    read = datasets.read_datasets(runs, fetch_page, page_size=4, partitions=1)
+    got = read.selectExpr("pos", "CAST(trim(item) AS long) AS mb").collect()
+    assert [r.pos for r in got] == list(range(400))
+    assert max(r.mb for r in got) - got[0].mb < 200
+
+
 def test_copies_take_the_values_of_their_first_row(spark):
     from crawlhouse.operators.snapshots import snapshots
     payload = json.dumps({"id": "7000000000000000100"})
