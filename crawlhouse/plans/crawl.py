@@ -39,7 +39,8 @@ def crawl_outcomes(runs: DataFrame, items: DataFrame, registry: DataFrame, sourc
         F.count(F.lit(1)).alias("_n"),
         F.array_sort(F.collect_list(F.struct("pos", "item"))).alias("_items"))
     stamp = F.coalesce("finished_at", "started_at")
-    joined = ended.join(per_run, "run_id", "left").withColumn(
+    # Spark guesses the size of the items from that of the manifest they were read by, and would send all of them to every task.
+    joined = ended.join(per_run.hint("merge"), "run_id", "left").withColumn(
         "file_name", times.run_file_name(F.col("device_id"), F.date_trunc("second", stamp)))
     if landing_dir:
         ok = joined.where(F.col("status") == "SUCCEEDED").select(

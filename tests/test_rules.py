@@ -305,6 +305,22 @@ def test_pages_are_handed_on_before_all_are_fetched(spark):
     assert max(r.mb for r in got) - got[0].mb < 200
 
 
+def test_items_of_runs_are_not_broadcast(spark, tmp_path, capsys):
+    # made-up run whose items look small to the planner
+    from crawlhouse.plans import crawl
+    runs = spark.createDataFrame([("r1", "device-1", "SUCCEEDED", T0, T0), ("r2", "device-2", "SUCCEEDED", T0, T0)],
+                                 "run_id string, device_id string, status string, started_at timestamp_ntz, finished_at timestamp_ntz")
+    items = spark.range(3).selectExpr("concat('r', 1 + id div 3) AS run_id", "2 - id AS pos", "concat('{\"é\": ', 2 - id, '}') AS item")
+    registry = spark.createDataFrame([(1, "s", "u", True)], "id_config long, source_name string, source_url string, is_active boolean")
+    log = crawl.crawl_outcomes(runs, items, registry, ("s", "u"), T0, str(tmp_path))
+    assert {r.run_id: (r.status, r.total_record) for r in log.collect()} == {"r1": ("SUCCESS", 3), "r2": ("SUCCESS", 0)}
+    assert sorted(p.read_text("utf-8") for p in tmp_path.glob("*.json")) == ['[]', '[{"é": 0},{"é": 1},{"é": 2}]']
+    capsys.readouterr()
+    log.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin [run_id" in plan and "BroadcastHashJoin [run_id" not in plan
+
+
 def test_copies_take_the_values_of_their_first_row(spark):
     from crawlhouse.operators.snapshots import snapshots
     payload = json.dumps({"id": "7000000000000000100"})
