@@ -5,11 +5,13 @@ from __future__ import annotations
 import itertools
 import os
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,8 +24,10 @@ CACHED_WORDS = 600_000
 CACHED_PAIRS = 500_000
 #: Longer words are searched by the automaton, one at a time.
 LONG_WORD = 64
-#: Texts encoded together.
-STEP = 512
+#: Bytes of texts encoded together, and lists of ids decoded together.
+TOGETHER, STEP = 1 << 24, 512
+#: Words merged at a time.
+MERGED = 4096
 UNKNOWN_PENALTY = 10.0
 
 
@@ -69,6 +73,7 @@ class Merger:
         for piece, i in ids.items():
             if len(piece) == 1:
                 self.characters[ord(piece)] = i
+        self.characters[ord(" ")] = self.characters[ord(SPACE)]
         scores, order = np.unique([-vocabulary.scores[i] for i in ids.values()], return_inverse=True)
         self.never = len(scores)
         pairs = sorted((ids[p[:at]] << 32 | ids[p[at:]], rank, i) for (p, i), rank in zip(ids.items(), order.tolist())
@@ -81,7 +86,7 @@ class Merger:
         at = np.minimum(np.searchsorted(self.pairs, wanted), len(self.pairs) - 1)
         return np.where(self.pairs[at] == wanted, self.ranks[at], self.never), self.merged[at]
 
-    def _spelled(self, parts: list[int]) -> bytes:
+    def _spelled(self, parts: list[int]) -> list[int]:
         """Ids of a word in which characters without a piece become bytes, or the unknown piece once for neighbours."""
         ids = []
         for part in parts:
@@ -91,38 +96,40 @@ class Merger:
                 ids += [self.vocabulary.byte_ids[b] for b in chr(part - self.size).encode("utf-8", "replace")]
             elif not ids or ids[-1] != self.vocabulary.unknown_id:
                 ids.append(self.vocabulary.unknown_id)
-        return np.array(ids, "<i4").tobytes()
-
-    def merge(self, words: list[str]) -> dict[str, bytes]:
-        """Piece ids of each word after a space mark, as 32-bit numbers."""
-        found, by_length = {}, {}
-        for word in words:
-            by_length.setdefault(len(word) + 1, []).append(word)
-        for length, same in by_length.items():
-            letters = np.frombuffer((SPACE + SPACE.join(same)).encode("utf-32-le", "surrogatepass"), "<u4")
-            parts, left = self.characters[letters].reshape(-1, length), np.arange(len(same))
-            ranks, merged = self._look_up(parts[:, :-1], parts[:, 1:])
-            while len(left):
-                # Every word merges its best pair, the first of equals, or is done; so all keep the same number of parts.
-                rows = np.arange(len(left))
-                best = ranks.argmin(axis=1) if parts.shape[1] > 1 else rows * 0
-                more = ranks[rows, best] < self.never if parts.shape[1] > 1 else np.zeros(len(left), bool)
-                done, at, size = parts[~more], left[~more].tolist(), 4 * parts.shape[1]
-                ids = done.astype("<i4").tobytes()
-                found.update(zip([same[i] for i in at], [ids[n:n + size] for n in range(0, len(ids), size)]))
-                for n in np.flatnonzero((done >= self.size).any(axis=1)).tolist():
-                    found[same[at[n]]] = self._spelled(done[n].tolist())
-                left, parts, ranks, merged, best = (x[more] for x in (left, parts, ranks, merged, best))
-                rows = np.arange(len(left))
-                if not len(left):
-                    break
-                parts[rows, best] = merged[rows, best]
-                without = lambda x, at: x[np.arange(x.shape[1]) != at[:, None]].reshape(len(x), -1)
-                parts, ranks, merged = without(parts, best + 1), without(ranks, best), without(merged, best)
-                for at, has in ((best - 1, best > 0), (best, best < parts.shape[1] - 1)):
-                    row, at = rows[has], at[has]
-                    ranks[row, at], merged[row, at] = self._look_up(parts[row, at], parts[row, at + 1])
-        return found
+        return ids
+
+    def merge(self, words: pa.Array, rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Rows of ``words`` with their piece ids, as matrices of words with equally many pieces."""
+        lengths, spelled = pc.utf8_length(words).to_numpy()[rows], {}
+        for length in np.unique(lengths).tolist():
+            same = rows[lengths == length]
+            for left in np.split(same, range(MERGED, len(same), MERGED)):
+                letters = np.frombuffer("".join(words.take(pa.array(left)).to_pylist()).encode("utf-32-le"), "<u4")
+                parts = self.characters[letters].reshape(-1, length)
+                ranks, merged = self._look_up(parts[:, :-1], parts[:, 1:])
+                while len(left):
+                    # Every word merges its best pair, the first of equals, or is done; so all keep the same number of parts.
+                    best = ranks.argmin(axis=1) if parts.shape[1] > 1 else np.zeros(len(left), int)
+                    more = ranks[np.arange(len(left)), best] < self.never if parts.shape[1] > 1 else np.zeros(len(left), bool)
+                    if not more.all():
+                        done, at = parts[~more], left[~more]
+                        known = (done < self.size).all(axis=1)
+                        yield at[known], done[known]
+                        for row, ids in zip(at[~known].tolist(), map(self._spelled, done[~known].tolist())):
+                            spelled.setdefault(len(ids), []).append((row, ids))
+                        left, parts, ranks, merged, best = (x[more] for x in (left, parts, ranks, merged, best))
+                    if not len(left):
+                        break
+                    row = np.arange(len(left))
+                    parts[row, best] = merged[row, best]
+                    without = lambda x, at: x[np.arange(x.shape[1]) != at[:, None]].reshape(len(x), -1)
+                    parts, ranks, merged = without(parts, best + 1), without(ranks, best), without(merged, best)
+                    for at, has in ((best - 1, best > 0), (best, best < parts.shape[1] - 1)):
+                        row, at = np.flatnonzero(has), at[has]
+                        ranks[row, at], merged[row, at] = self._look_up(parts[row, at], parts[row, at + 1])
+        for found in spelled.values():
+            at, ids = zip(*found)
+            yield np.array(at), np.array(ids)
 
 
 class PieceCoder:
@@ -148,11 +155,14 @@ class PieceCoder:
         self.ranks = {p: vocabulary.scores[i] for p, i in plain}
         self.pairs: dict[tuple[str, str], bool] = {}
         self.merger = Merger(vocabulary) if vocabulary.by_rank and self.by_word else None
-        self.merged_words: dict[str, bytes] = {}
         special = [i for i, is_plain in enumerate(vocabulary.plain) if not is_plain]
         self.bytes_of = {i: bytes([b]) for b, i in vocabulary.byte_ids.items()}
         self.special = frozenset(special)
         self.shown = vocabulary.pieces
+        unknown, byte = vocabulary.unknown_id, self.bytes_of
+        self.spelled = pa.array([" ⁇ ".encode() if i == unknown else byte.get(i, b"") if i in self.special else p.encode()
+                                 for i, p in enumerate(self.shown)], pa.binary())
+        self.silent = np.array([i in self.special and i != unknown and i not in byte for i in range(len(self.shown))])
 
     def best_path(self, text: str) -> list[int]:
         """Viterbi over the positions of ``text``. The automaton reports at each
@@ -287,32 +297,42 @@ class PieceCoder:
             ids += path
         return ids
 
-    def encode_all(self, texts: list[str | None]) -> list[np.ndarray | None]:
-        """``encode`` for several texts. With a BPE model, words that are new to all of them are merged together."""
+    def encode_all(self, texts: pa.Array) -> pa.Array:
+        """``encode`` for several texts. With a BPE model, a word that any of them holds is merged once."""
         if self.merger is None:
-            return [None if t is None else np.array(self.encode(t), np.int32) for t in texts]
-        lines = [self._words(t) if t else [] for t in texts]
-        if len(self.merged_words) >= CACHED_WORDS:
-            self.merged_words.clear()
-        known = self.merged_words
-        new = set(itertools.chain.from_iterable(lines)).difference(known)
-        known.update(self.merger.merge([w for w in new if len(w) <= LONG_WORD]))
-        own = {w: np.array(self.best_path(SPACE + w), "<i4").tobytes() for w in new if len(w) > LONG_WORD}
-        if own:
-            known = known | own
-        return [None if t is None else np.frombuffer(b"".join(map(known.__getitem__, line)), "<i4") for t, line in zip(texts, lines)]
-
-    @staticmethod
-    def _words(text: str) -> list[str]:
-        """The words of a text, each without the space mark before it; further marks stay."""
-        if "  " in text or SPACE in text or text[0] == " " or text[-1] == " ":
-            return [w[1:] for w in re.findall(f"{SPACE}*[^{SPACE}]+|{SPACE}+", SPACE + text.replace(" ", SPACE))]
-        return text.split(" ")
+            return pa.array([None if t is None else self.encode(t) for t in values(texts)], pa.list_(pa.int32()))
+        # A word begins with the first of the spaces before it; every text but an empty one has one put before it.
+        marked = pc.replace_substring(texts.cast(pa.string()).fill_null(""), SPACE, " ")
+        marked = pc.if_else(pc.equal(marked, ""), "", pc.binary_join_element_wise("", marked, " "))
+        ends = np.frombuffer(marked.buffers()[1], np.int32, len(marked) + 1)
+        data = np.frombuffer(marked.buffers()[2] or b"", np.uint8, ends[-1])
+        begins = data == ord(" ")
+        begins[1:] &= data[:-1] != ord(" ")
+        begins[ends[:-1][ends[1:] > ends[:-1]]] = True
+        starts = np.append(np.flatnonzero(begins), len(data)).astype(np.int32)
+        words = pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data)).dictionary_encode()
+        ids = self._encode_words(words.dictionary).take(words.indices)
+        return pa.ListArray.from_arrays(pa.array(ids.offsets.to_numpy()[np.searchsorted(starts, ends)]), ids.values,
+                                        mask=texts.is_null())
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Piece ids of different words, each with the spaces before it."""
+        long = pc.utf8_length(words).to_numpy() > LONG_WORD
+        found = list(self.merger.merge(words, np.flatnonzero(~long)))
+        found += [(np.array([i]), np.array([self.best_path(words[i].as_py().replace(" ", SPACE))])) for i in np.flatnonzero(long).tolist()]
+        offsets = np.zeros(len(words) + 1, np.int32)
+        for rows, ids in found:
+            offsets[rows + 1] = ids.shape[1]
+        offsets = np.cumsum(offsets, dtype=np.int32)
+        flat = np.empty(offsets[-1], np.int32)
+        for rows, ids in found:
+            flat[offsets[rows][:, None] + np.arange(ids.shape[1])] = ids
+        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))
 
     def forget(self) -> None:
         """Drop what was remembered of earlier texts."""
-        for cache in (self.words, self.pairs, self.merged_words):
-            cache.clear()
+        self.words.clear()
+        self.pairs.clear()
         pa.default_memory_pool().release_unused()
 
     def decode(self, ids: list[int]) -> str:
@@ -333,6 +353,20 @@ class PieceCoder:
             text = "".join(parts) + pending.decode("utf-8", "replace")
         return text.replace(SPACE, " ").removeprefix(" ")
 
+    def decode_all(self, lists: pa.Array) -> pa.Array:
+        """``decode`` for several lists of ids, whose pieces are joined as bytes."""
+        flat = lists.flatten()
+        ends = np.append(0, np.cumsum(pc.list_value_length(lists).fill_null(0).to_numpy())).astype(np.int32)
+        joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends), self.spelled.take(flat), mask=lists.is_null()), b"")
+        try:
+            # Single bytes next to a piece without text, or that form no character, are left to ``decode``.
+            if self.silent[flat.to_numpy()].any():
+                raise pa.ArrowInvalid("pieces without text")
+            text = pc.replace_substring(joined.cast(pa.string()), SPACE, " ")
+        except pa.ArrowInvalid:
+            return pa.array([None if i is None else self.decode(i) for i in values(lists)], pa.string())
+        return pc.if_else(pc.starts_with(text, " "), pc.utf8_slice_codeunits(text, 1), text)
+
 
 _coders: dict[str, PieceCoder] = {}
 
@@ -355,8 +389,9 @@ def encoded(text: Column, vocabulary: Vocabulary) -> Column:
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         coder = _coder(vocabulary)
-        coded = [pa.array(coder.encode_all(texts.slice(start, STEP).to_pylist()), pa.list_(pa.int32()))
-                 for start in range(0, len(texts), STEP)]
+        total = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
+        starts = np.unique(total // TOGETHER, return_index=True)[1].tolist()
+        coded = [coder.encode_all(texts.slice(a, b - a)) for a, b in zip(starts, [*starts[1:], len(texts)])]
         coder.forget()  # the worker may go on with other work, which needs the memory
         return pa.concat_arrays(coded) if coded else pa.array([], pa.list_(pa.int32()))
 
@@ -370,7 +405,8 @@ def decoded(ids: Column, vocabulary: Vocabulary) -> Column:
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
         coder = _coder(vocabulary)
-        return pa.array([None if i is None else coder.decode(i) for i in values(lists)], pa.string())
+        texts = [coder.decode_all(lists.slice(start, STEP)) for start in range(0, len(lists), STEP)]
+        return pa.concat_arrays(texts) if texts else pa.array([], pa.string())
 
     return decode(ids)
 

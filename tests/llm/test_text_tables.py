@@ -6,6 +6,7 @@ import hashlib
 import random
 import re
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -97,6 +98,20 @@ def test_pieces_equal_the_library_and_come_back(vocabulary, tmp_path):
         assert ids == expected or score(ids) >= score(expected)  # the library sums in single precision
 
 
+def test_columns_of_texts_have_the_pieces_of_single_texts(vocabulary, monkeypatch):
+    coder = pieces.PieceCoder(vocabulary)
+    texts = [*piece_texts(), None, "", "  ", " a", "a ", "a   b", "\u2581b", "c\u2581 ", "x" * 70 + "  y", "\n"]
+    ids = coder.encode_all(pa.array(texts).slice(3))
+    assert ids.to_pylist() == [None if t is None else coder.encode(t) for t in texts[3:]]
+    # Made-up ids: half a character, and a control piece between the bytes of one.
+    first, second = (vocabulary.byte_ids[b] for b in "é".encode())
+    control = next(i for i, p in enumerate(vocabulary.pieces) if p == "<s>")
+    odd = [[first], [first, second], [first, control, second], [vocabulary.unknown_id, 300], None, []]
+    assert coder.decode_all(pa.array(odd)).to_pylist() == [None if i is None else coder.decode(i) for i in odd]
+    monkeypatch.setattr(coder, "decode", None)  # whole columns don't need it
+    assert coder.decode_all(ids).to_pylist() == [t and t.replace("\u2581", " ") for t in texts[3:]]
+
+
 def test_pieces_odd_rows(spark, vocabulary):
     docs = table(spark, [None, "", "a b", "a b", "word " * 20_000], token_ids="own", n_tokens=5)
     coded = pieces.encode_documents(docs, vocabulary)
