@@ -6,7 +6,6 @@ copies when the weighted Jaccard similarity of these sets is high."""
 from __future__ import annotations
 
 import itertools
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -76,17 +75,31 @@ def shingle_weights(docs: DataFrame, text: str, shingle: int) -> np.ndarray:
     return (np.log((1 + total[SLOTS]) / (1 + np.minimum(total[:SLOTS], total[SLOTS]))) + 1) ** DAMPING
 
 
-@lru_cache(1)
+_drawn: dict[bytes, np.ndarray] = {}
+
+
 def _samplers(weights: bytes, seed: int = 7) -> np.ndarray:
     """ln a of Ioffe's consistent weighted sampling for each slot and hash. As an element has the
-    same weight in all documents, its draws are made once; the least one samples a document."""
-    rng, parts = np.random.default_rng(seed), []
-    for weight in np.split(np.log(np.frombuffer(weights, np.float64)).astype(np.float32)[:, None], 16):
-        size = (len(weight), SAMPLES)
-        r, c = rng.standard_gamma(2, size, np.float32), rng.standard_gamma(2, size, np.float32)
-        beta = rng.random(size, np.float32)
-        parts.append(np.log(c) - r * (np.floor(weight / r + beta) - beta) - r)
-    return np.concatenate(parts)
+    same weight in all documents, its draws are made once; the least one samples a document.
+
+    They take 66 MB, so a worker holds those of one corpus at most, until ``_forget_samplers``."""
+    if weights not in _drawn:
+        _drawn.clear()
+        rng, logs = np.random.default_rng(seed), np.log(np.frombuffer(weights, np.float64)).astype(np.float32)[:, None]
+        drawn = np.empty((len(logs), SAMPLES), np.float32)
+        for weight, part in zip(np.split(logs, 16), np.split(drawn, 16)):
+            r, c = rng.standard_gamma(2, part.shape, np.float32), rng.standard_gamma(2, part.shape, np.float32)
+            beta = rng.random(part.shape, np.float32)
+            part[:] = np.log(c) - r * (np.floor(weight / r + beta) - beta) - r
+        _drawn[weights] = drawn
+    return _drawn[weights]
+
+
+def _forget_samplers() -> None:
+    """Hand back the memory of sampling, which the steps after it need."""
+    if _drawn:
+        _drawn.clear()
+        pa.default_memory_pool().release_unused()
 
 
 def samples(found: np.ndarray, weights: bytes) -> np.ndarray:
@@ -193,6 +206,7 @@ def near_copy_classes(docs: DataFrame, threshold: float = 0.8, shingle: int = 5,
 
     @F.arrow_udf("binary")
     def element_sets(texts: pa.Array) -> pa.Array:
+        _forget_samplers()  # all texts have been sampled by now
         return pa.array([elements(t, shingle).tobytes() for t in values(texts)], pa.binary())
 
     signed = keep(docs.select("id", F.coalesce(F.md5("text"), F.concat(F.lit("null "), "id")).alias("content"),

@@ -25,7 +25,7 @@ CACHED_PAIRS = 500_000
 #: Longer words are searched by the automaton, one at a time.
 LONG_WORD = 64
 #: Bytes of texts encoded together, and lists of ids decoded together.
-TOGETHER, STEP = 1 << 24, 512
+TOGETHER, STEP = 1 << 22, 512
 #: Words merged at a time.
 MERGED = 4096
 UNKNOWN_PENALTY = 10.0

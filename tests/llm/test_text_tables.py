@@ -5,7 +5,9 @@ import collections
 import hashlib
 import random
 import re
+import tracemalloc
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import sentencepiece
@@ -275,6 +277,19 @@ def test_near_copies_form_classes(spark):
     assert near_copies.near_copy_classes(docs.limit(0)).count() == 0
 
 
+def test_sampling_holds_one_table_and_hands_it_back():
+    size = near_copies.SLOTS * near_copies.SAMPLES * 4
+    tracemalloc.start()
+    try:
+        for weight in (1.0, 2.0):  # two corpora, one after the other
+            near_copies._samplers(np.full(near_copies.SLOTS, weight).tobytes())
+        assert tracemalloc.get_traced_memory()[1] < 1.6 * size
+        near_copies._forget_samplers()
+        assert tracemalloc.get_traced_memory()[0] < 0.1 * size
+    finally:
+        tracemalloc.stop()
+
+
 def test_every_remaining_pair_is_compared(spark, monkeypatch):
     """With many candidates, members of a bucket are first compared with a few of them only."""
     rng = random.Random(6)
