@@ -136,7 +136,8 @@ def fit_languages(labelled: DataFrame, rows_per_language: int = 800, most_rows:
                         pa.binary())
 
     rows = labelled.where(chosen).select(lang, counted(F.col(text)).alias("counts"), F.left(text, F.lit(EXCERPT)))
-    rows = sorted((r[0], bytes(r[1]), r[2]) for r in rows.where("counts IS NOT NULL").collect())
+    # Dropped here, as Spark would count each text twice, in two Python workers, to drop them first.
+    rows = sorted((r[0], bytes(r[1]), r[2]) for r in rows.collect() if r[1] is not None)
     if not rows:
         return LanguageModel([], np.zeros((0, DIMENSIONS)), np.ones(DIMENSIONS), np.zeros(0))
     names = np.array([r[0] for r in rows])

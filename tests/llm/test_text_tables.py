@@ -126,6 +126,14 @@ def test_pieces_odd_rows(spark, vocabulary):
 
 # --- languages --------------------------------------------------------------------------------------
 
+def test_the_fit_counts_each_text_once(spark, monkeypatch, capsys):
+    frame = type(spark.range(0))
+    collect = frame.collect
+    monkeypatch.setattr(frame, "collect", lambda self: (self.explain(), collect(self))[1])
+    assert language.fit_languages(table(spark, ["one text", "another", "123", None])).languages == ["en", "en"]
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_language_of_held_out_rows(spark):
     rng = random.Random(1)
     letters = {"aa": "abcdeéè", "bb": "defghäö", "cc": "xyzwvñ"}
