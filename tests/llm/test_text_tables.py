@@ -355,6 +355,13 @@ def plain_cut(texts, window):
     return result
 
 
+def test_rows_of_a_frequent_key_are_not_paired(spark):
+    for n in (1000, 4000):
+        rows = spark.range(n).selectExpr("id", "7L AS a")
+        found = passages._recurring(rows, ["a"], "frequent-key")
+        assert found.count() == n and found.where("id > first").count() == n - 1
+
+
 def test_repeated_passages_equal_plain_search(spark):
     rng = random.Random(7)
     shared = [made_words(rng, n) for n in (49, 50, 51, 90, 400)]
